@@ -35,6 +35,8 @@ def _norm(v):
         return int(v)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
+    if type(v) is __import__("datetime").date:
+        return __import__("datetime").datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
@@ -56,7 +58,9 @@ def _key(row):
     for x in row:
         if x is None:
             out.append((0, 0.0, ""))
-        elif isinstance(x, (int, float)) and not isinstance(x, bool):
+        elif isinstance(x, int) and not isinstance(x, bool):
+            out.append((1, x, ""))
+        elif isinstance(x, float):
             out.append((1, float(f"{x:.6g}"), ""))
         else:
             out.append((2, 0.0, repr(x)))
