@@ -284,3 +284,67 @@ SELECT campaign_cd, count(*)::BIGINT AS messages, count(DISTINCT channel)::BIGIN
        count(DISTINCT created_at::DATE)::BIGINT AS distinct_days
 FROM communications GROUP BY campaign_cd
 """
+
+
+# --- audit runs: each report written between a start and an end event
+
+def _now():
+    import datetime as dt
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _framed(spark: SparkSession, log: str, name: str, report: DataFrame, target: str) -> None:
+    from ..sources import sinks
+    sinks.log_event(spark, log, name, "start", _now())
+    sinks.refresh(report, target)
+    sinks.log_event(spark, log, name, "end", _now())
+
+
+def index_reports(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
+    return {"rarely_used_indexes": rarely_used_indexes(spark, table_dir),
+            "nullable_leading_indexes": nullable_leading_indexes(spark, table_dir),
+            "overlapping_indexes": overlapping_indexes(spark, table_dir),
+            "duplicate_indexes": duplicate_indexes(spark, table_dir)}
+
+
+def daily_reports(spark: SparkSession, table_dir: str) -> dict[str, DataFrame]:
+    return {"row_count_delta": row_count_delta(spark, table_dir),
+            "table_freshness": table_freshness(spark, table_dir),
+            "run_anomalies": run_anomalies(spark, table_dir),
+            "largest_tables": largest_tables(spark, table_dir),
+            "campaign_response": campaign_response(spark, table_dir)}
+
+
+def run_index_audit(spark: SparkSession, table_dir: str, out_dir: str, log: str) -> None:
+    """The monthly index audit: four reports, each replaced between its own start and end events."""
+    import os
+    for name, report in index_reports(spark, table_dir).items():
+        _framed(spark, log, f"mm_{name}", report, os.path.join(out_dir, name))
+
+
+def run_daily_monitoring(spark: SparkSession, table_dir: str, out_dir: str, log: str) -> None:
+    """The daily run: row deltas (and the next baseline), freshness, anomalies, sizes, campaigns."""
+    import os
+    for name, report in daily_reports(spark, table_dir).items():
+        _framed(spark, log, f"dm_{name}", report, os.path.join(out_dir, name))
+    baseline = read_table(spark, table_dir, "table_stats").where(F.col("snapshot_date") == F.lit(CURRENT_DAY).cast("date")) \
+        .select("snapshot_date", "db_name", "schema_name", "table_name", "live_rows")
+    _framed(spark, log, "dm_row_count_baseline", baseline, os.path.join(out_dir, "row_count_baseline"))
+
+
+def _summary(reports: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("rows")) for name, df in reports.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def index_monitoring(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows in each report of the monthly index audit (the reports themselves via run_index_audit)."""
+    return _summary(index_reports(spark, table_dir))
+
+
+def daily_monitoring(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows in each report of the daily monitoring run (written by run_daily_monitoring)."""
+    return _summary(daily_reports(spark, table_dir))

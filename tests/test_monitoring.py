@@ -31,3 +31,13 @@ CASES = [
 def test_matches_sql(spark, request, job, sql, which):
     table_dir = request.getfixturevalue(which)
     assert_same(job(spark, table_dir), duck(table_dir, sql))
+
+
+def test_audit_runs_write_reports_and_events(spark, small_dir, tmp_path):
+    out, log = str(tmp_path / "reports"), str(tmp_path / "log")
+    q.run_index_audit(spark, small_dir, out, log)
+    events = spark.read.parquet(log).orderBy("id").collect()
+    assert len(events) == 8 and events[0]["name_pr"].endswith("_start") and events[-1]["name_pr"].endswith("_end")
+    summary = {r["report"]: r["rows"] for r in q.index_monitoring(spark, small_dir).collect()}
+    for name, rows in summary.items():
+        assert spark.read.parquet(str(tmp_path / "reports" / name)).count() == rows
