@@ -171,10 +171,12 @@ def logistic(train: DataFrame, test: DataFrame, id_col: str, c: float = 1.0) ->
 
     MLlib minimises mean loss + regParam/2 |w|^2, so regParam = 1 / (C n).
     """
-    n = train.count()
+    data = _as_vectors(train).select("_vec", "_label").cache()
+    n = data.count()
     lr = LogisticRegression(featuresCol="_vec", labelCol="_label", regParam=1.0 / (c * n), elasticNetParam=0.0,
-                            standardization=False, maxIter=500, tol=1e-9)
-    model = lr.fit(_as_vectors(train))
+                            standardization=False, maxIter=300, tol=1e-7)
+    model = lr.fit(data)
+    data.unpersist()
     scored = model.transform(_as_vectors(test))
     prob = vector_to_array("probability")[1]
     return scored.select(id_col, "label", prob.alias("probability"),
@@ -184,10 +186,12 @@ def logistic(train: DataFrame, test: DataFrame, id_col: str, c: float = 1.0) ->
 def linear_svm(train: DataFrame, test: DataFrame, id_col: str, c: float = 1.0, features: str = "features",
                extra: Sequence[str] = ()) -> DataFrame:
     """Soft-margin linear SVM (hinge loss); MLlib standardises internally, regParam = 1 / (C n)."""
-    n = train.count()
+    data = _as_vectors(train, features).select("_vec", "_label").cache()
+    n = data.count()
     svc = LinearSVC(featuresCol="_vec", labelCol="_label", regParam=1.0 / (c * n), standardization=True,
-                    maxIter=500, tol=1e-9)
-    model = svc.fit(_as_vectors(train, features))
+                    maxIter=300, tol=1e-7)
+    model = svc.fit(data)
+    data.unpersist()
     scored = model.transform(_as_vectors(test, features))
     margin = vector_to_array("rawPrediction")[1]
     return scored.select(id_col, "label", *extra, margin.alias("margin"),
