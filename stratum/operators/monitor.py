@@ -21,9 +21,9 @@ from .sequence import latest_per_key, next_row
 
 TABLE_KEYS = ["db_name", "schema_name", "table_name"]
 
-# Labels written by the run anomaly report (the texts the original
-# monitoring procedure uses): process did not finish, process ran over an
-# hour, process is still running after an hour.
+# Labels written by the run anomaly report, in Russian as the report's
+# readers expect them: process did not finish, process ran over an hour,
+# process is still running after an hour.
 NOT_FINISHED = "процесс не завершился"
 RAN_OVER_HOUR = "процесс длился больше часа"
 RUNNING_OVER_HOUR = "процесс длится больше часа"
