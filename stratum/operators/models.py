@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import normalized_text, present
 from . import blocks, order_stats
 from .clean import with_stats
-from .neighbors import nearest, vote
+from .neighbors import nearest_pruned, vote
 
 LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
 
@@ -305,7 +305,7 @@ def knn_grid_search(train: DataFrame, id_col: str, ks: Sequence[int], folds: int
     """Cross-validated accuracy of kNN for every k; one neighbour search at the largest k serves all."""
     rows = stratified_folds(train, id_col, folds)
     kmax = max(ks)
-    nn = nearest(rows, rows, id_col, "features", "label", kmax, fold="fold")
+    nn = nearest_pruned(rows, rows, id_col, "features", "label", kmax, fold="fold")
     truth = rows.select(F.col(id_col).alias("qid"), F.col("label").alias("_true"), "fold")
     grid = nn.select("qid", "rank", "rlabel", F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")) \
         .where(F.col("rank") <= F.col("k"))

@@ -224,3 +224,14 @@ x AS (SELECT a.n AS x, b.n AS y FROM p a JOIN p b ON b.pos = a.pos + 14),
 f AS (SELECT covar_pop(x, y) / var_pop(x) AS slope, avg(y) - covar_pop(x, y) / var_pop(x) * avg(x) AS intercept FROM x)
 SELECT day, n::BIGINT AS value, intercept + slope * n AS predicted, slope, intercept FROM p, f WHERE pos > last - 14
 """
+
+
+def knn_best_k(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Refit kNN with the k chosen by :func:`grid_search_cv` on the whole train split; score the test rows.
+
+    The search result is one row per k, so reading the chosen k back is bounded.
+    """
+    best = grid_search_cv(spark, table_dir).where("best").select("k").first()["k"]
+    rows = model_rows(spark, table_dir)
+    return neighbors.knn_classify(rows.where("split = 'train'"), rows.where("split = 'test'"), "policy_id",
+                                  "features", "label", int(best)).withColumn("k", F.lit(int(best)))
