@@ -63,3 +63,16 @@ def test_report_consistent(spark, small_dir):
 def test_naive_bayes_probabilities_sum_to_one(spark, small_dir):
     rows = q.naive_bayes_predict(spark, small_dir).select((F.col("prob_0") + F.col("prob_1")).alias("s")).collect()
     assert all(r["s"] == pytest.approx(1.0) for r in rows)
+
+
+def test_best_k_refit(spark, small_dir):
+    from stratum.operators import neighbors
+    best = q.grid_search_cv(spark, small_dir).where("best").first()["k"]
+    got = q.knn_best_k(spark, small_dir)
+    assert {r["k"] for r in got.select("k").distinct().collect()} == {best}
+    rows = q.model_rows(spark, small_dir)
+    want = neighbors.knn_classify(rows.where("split = 'train'"), rows.where("split = 'test'"), "policy_id",
+                                  "features", "label", best)
+    a = {r["policy_id"]: r["prediction"] for r in got.collect()}
+    b = {r["policy_id"]: r["prediction"] for r in want.collect()}
+    assert a == b and len(a) == rows.where("split = 'test'").count()
