@@ -1,0 +1,39 @@
+"""Connected components of a link table by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stratum.session import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for each node of ``links`` (src, dst: long).
+
+    ``component`` is the smallest node reachable.  In every round each node
+    joins the neighbour of lowest rank, ranks being hashes that change from
+    round to round, so that even a long chain shrinks by a constant share and
+    the rounds grow with the logarithm of the longest path.  Links of a node to
+    itself are ignored; an empty table gives no rows.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.where("src <> dst").select("src", "dst").distinct().checkpoint()
+    members = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("root", F.col("node"))
+    turn = 0
+    while not links.isEmpty():
+        turn += 1
+        both = links.union(links.select("dst", "src")).union(links.select("src", "src")).union(links.select("dst", "dst"))
+        joins = both.groupBy("src").agg(F.min_by("dst", F.struct(F.xxhash64("dst", F.lit(turn)), "dst")).alias("joined"))
+        joins = joins.withColumnRenamed("src", "from").checkpoint()
+        members = (
+            members.join(joins, F.col("root") == F.col("from"), "left")
+            .select("node", F.coalesce("joined", "root").alias("root")).checkpoint()
+        )
+        links = (
+            links.join(joins, F.col("src") == F.col("from")).select(F.col("joined").alias("src"), "dst")
+            .join(joins, F.col("dst") == F.col("from")).select("src", F.col("joined").alias("dst"))
+            .where("src <> dst").distinct().checkpoint()
+        )
+    smallest = members.groupBy("root").agg(F.min("node").alias("component"))
+    return members.join(smallest, "root").select("node", "component")
