@@ -88,14 +88,17 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), s
     return out.select(*keep, *exprs)
 
 
-def random_key(seed: int) -> F.Column:
-    """A reproducible uniform key per physical row.
+def with_random_key(df: DataFrame, seed: int, name: str = "_k") -> DataFrame:
+    """Every row with a random number from 0 to 1 that depends only on the table's content and the seed.
 
-    ``rand`` is seeded per partition, so a re-run task (and a re-run job over
-    the same files) draws the same keys, and copies of a row draw independent
-    keys.
+    Equal rows are counted and given numbers of their own, so that copies draw
+    independently; how the table is split into files or tasks does not matter.
     """
-    return F.rand(seed)
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+    key = F.shiftrightunsigned(F.xxhash64(*columns, "_copy", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    return copies.withColumn(name, key).drop("_copies", "_copy")
 
 
 def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
@@ -104,7 +107,7 @@ def sample_exact(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     The n smallest random keys are kept: every partition keeps its own n
     smallest and only those are merged (a top-k, not a sort of the table).
     """
-    return df.withColumn("_k", random_key(seed)).orderBy("_k").limit(n).drop("_k")
+    return with_random_key(df, seed).orderBy("_k").limit(n).drop("_k")
 
 
 def train_test_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42, label: str = "split") -> DataFrame:
@@ -113,7 +116,7 @@ def train_test_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     Rows are placed by a random key; the key at the cut position is found
     with the bucketed order statistics, so no task sorts the whole table.
     """
-    keyed = df.withColumn("_k", random_key(seed))
+    keyed = with_random_key(df, seed)
     runs = order_stats.value_runs(keyed, "_k")
     n_test = F.ceil(F.col("n") * F.lit(float(test_fraction)) - F.lit(1e-9))
     cut = runs.agg(order_stats.value_at(n_test - 1).alias("_cut"), F.first("n").alias("_n"))
@@ -132,7 +135,7 @@ def bootstrap_means(df: DataFrame, value: str, reps: int = 300, size: int = 12,
     per replicate; replicates left with too few candidates (vanishingly
     rare) are redone over all rows, so the result is always exact.
     """
-    rows = df.select(F.col(value).alias("_v")).withColumn("_uid", F.monotonically_increasing_id())
+    rows = with_random_key(df.select(F.col(value).alias("_v")), seed, "_uid")
     total = rows.agg(F.count(F.lit(1)).alias("_n"))
     rows = with_stats(rows, total)
     threshold = F.least(F.lit(1.0), (F.lit(float(size) + margin)) / F.col("_n"))

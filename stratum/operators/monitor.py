@@ -311,31 +311,28 @@ def campaign_response(sent: DataFrame, responses: DataFrame, as_of: str, days: i
 
 # Session owners and database watched by the idle-session rule, the tool
 # whose forgotten sessions are reported, and the bulk-insert statement prefix.
-WATCHED_USERS = ["acrm_s", "acrm"]
-WATCHED_DATABASE = "acrm"
-TOOL_PREFIX = "dbeaver"
-BULK_INSERT_PREFIX = "INSERT INTO DATASET"
 IDLE_TOOL = "idle tool session"
 LONG_INSERT = "long bulk insert"
 NIGHT_INSERT = "night-time bulk insert"
 
 
-def stale_sessions(sessions: DataFrame, as_of: str, idle_days: int = 2, max_hours: float = 3.0,
-                   night: tuple[int, int] = (0, 5), users=WATCHED_USERS, database: str = WATCHED_DATABASE,
-                   tool_prefix: str = TOOL_PREFIX, insert_prefix: str = BULK_INSERT_PREFIX) -> DataFrame:
-    """Sessions to end, with a reason: idle tool sessions whose last query day is ``idle_days``
-    or more back, and bulk inserts running ``max_hours`` or more (total elapsed hours) or begun
-    in the night hours."""
+def stale_sessions(sessions: DataFrame, as_of: str, tool_prefix: str, insert_prefix: str, idle_days: int = 2,
+                   max_hours: float = 3.0, night: tuple[int, int] = (0, 5)) -> DataFrame:
+    """Sessions to end, with a reason.
+
+    Idle sessions of a desktop tool (``application`` begins with ``tool_prefix``)
+    whose last statement began ``idle_days`` days or more ago, and running bulk
+    inserts (statements that begin with ``insert_prefix``) that have taken
+    ``max_hours`` or more or began in the night hours.  Case and leading blanks do
+    not matter; a session that has run nothing is left alone.
+    """
     now = ts(as_of)
-    day_cut = F.date_sub(F.to_date(now), idle_days)
-    idle = (F.col("user").isin(*users) & (F.col("database") == database) & (F.col("state") == "idle")
-            & F.lower("application").startswith(tool_prefix.lower()) & (F.to_date("query_start") <= day_cut))
+    idle = ((F.lower("state") == "idle") & F.lower(F.ltrim("application")).startswith(tool_prefix.lower())
+            & (F.col("query_start") <= now - F.make_dt_interval(F.lit(idle_days))))
     elapsed_h = (F.unix_micros(now.cast("timestamp")) - F.unix_micros(F.col("query_start").cast("timestamp"))) / 3.6e9
-    insert = F.upper("query").startswith(insert_prefix.upper())
-    long_run = insert & (elapsed_h >= max_hours)
-    at_night = insert & F.hour("query_start").between(night[0], night[1])
-    reason = F.when(idle, IDLE_TOOL).when(long_run, LONG_INSERT).when(at_night, NIGHT_INSERT)
+    insert = (F.lower("state") == "active") & F.lower(F.ltrim("query")).startswith(insert_prefix.lower())
+    reason = F.when(idle, IDLE_TOOL).when(insert & (elapsed_h >= max_hours), LONG_INSERT) \
+        .when(insert & F.hour("query_start").between(*night), NIGHT_INSERT)
     return sessions.withColumn("reason", reason).where(F.col("reason").isNotNull()) \
-        .withColumn("elapsed_hours", elapsed_h) \
-        .select("pid", "user", "database", "application", "state", "query", F.col("query_start").cast("timestamp"),
-                "elapsed_hours", "reason")
+        .select("pid", "user_name", "db_name", "application", "state", "query", F.col("query_start").cast("timestamp"),
+                elapsed_h.alias("elapsed_hours"), "reason")

@@ -61,3 +61,8 @@ def frequent_itemsets(spark: SparkSession, table_dir: str) -> DataFrame:
 def association_rules(spark: SparkSession, table_dir: str) -> DataFrame:
     sets = frequent_itemsets(spark, table_dir)
     return baskets.association_rules(sets, MIN_CONFIDENCE)
+
+
+def association_rules_lift(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rules whose sides occur together more often than by chance."""
+    return baskets.association_rules(frequent_itemsets(spark, table_dir), min_confidence=0.3, min_lift=1.0001)

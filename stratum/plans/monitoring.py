@@ -348,3 +348,19 @@ def index_monitoring(spark: SparkSession, table_dir: str) -> DataFrame:
 def daily_monitoring(spark: SparkSession, table_dir: str) -> DataFrame:
     """Rows in each report of the daily monitoring run (written by run_daily_monitoring)."""
     return _summary(daily_reports(spark, table_dir))
+
+
+def stale_sessions(spark: SparkSession, table_dir: str, tool_prefix: str = "SqlDesk", insert_prefix: str = "insert into dataset.") -> DataFrame:
+    """Idle desktop-tool sessions and long or night-time bulk inserts among the open database sessions."""
+    return monitor.stale_sessions(read_table(spark, table_dir, "sessions"), AS_OF, tool_prefix, insert_prefix)
+
+
+STALE_SESSIONS_SQL = f"""
+WITH s AS (SELECT *, date_diff('microsecond', query_start, TIMESTAMP '{AS_OF}') / 3.6e9 AS elapsed_hours,
+           lower(state) = 'active' AND lower(ltrim(query)) LIKE 'insert into dataset.%' AS inserts FROM sessions),
+r AS (SELECT pid, user_name, db_name, application, state, query, query_start, elapsed_hours,
+      CASE WHEN lower(state) = 'idle' AND lower(ltrim(application)) LIKE 'sqldesk%' AND elapsed_hours >= 48 THEN 'idle tool session'
+           WHEN inserts AND elapsed_hours >= 3 THEN 'long bulk insert'
+           WHEN inserts AND hour(query_start) BETWEEN 0 AND 5 THEN 'night-time bulk insert' END AS reason FROM s)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""

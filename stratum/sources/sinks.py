@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,23 +37,23 @@ def log_event(spark: SparkSession, target: str, name: str, phase: str, at: dt.da
               status: str = "done") -> None:
     """Append ``<name>_start`` or ``<name>_end`` with a run-unique id, a status and a time."""
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    event_id = int(at.timestamp() * 1_000_000)
+    event_id = time.time_ns()  # in insert order, whatever time the event carries
     row = spark.createDataFrame([(event_id, f"{name}_{phase}", status, at)],
                                 "id long, name_pr string, status string, created_at timestamp_ntz")
     append(row, target)
 
 
 def unseen_files(spark: SparkSession, rows: DataFrame, registry: str, name: str = "file_name",
-                 time: str = "modified_at") -> DataFrame:
+                 modified: str = "modified_at") -> DataFrame:
     """Rows of files not yet recorded in ``registry`` (same name and modification time)."""
     if not exists(spark, registry):
         return rows
-    done = spark.read.parquet(registry).select(name, time)
-    return rows.join(done, [name, time], "left_anti")
+    done = spark.read.parquet(registry).select(name, modified)
+    return rows.join(done, [name, modified], "left_anti")
 
 
-def record_files(rows: DataFrame, registry: str, name: str = "file_name", time: str = "modified_at") -> None:
-    append(rows.select(name, time).distinct().withColumn("loaded_at", F.current_timestamp()), registry)
+def record_files(rows: DataFrame, registry: str, name: str = "file_name", modified: str = "modified_at") -> None:
+    append(rows.select(name, modified).distinct().withColumn("loaded_at", F.current_timestamp()), registry)
 
 
 def path(base: str, *parts: str) -> str:
