@@ -33,6 +33,8 @@ from ..sources import sinks
 
 LOG_SCHEMA = "id long, name_pr string, status string, created_at timestamp_ntz"
 BATCH_COL = "load_batch"
+# Stated, since the report has no files to infer it from until an anomaly is found.
+REPORT_SCHEMA = f"id long, name_pr string, status string, created_at timestamp, error string, {BATCH_COL} long"
 
 
 def label_settled(events: DataFrame, horizon, max_hours: float = 1.0) -> DataFrame:
@@ -70,7 +72,7 @@ class AnomalySink:
 
     def _emit(self, spark: SparkSession, found: DataFrame, batch_id: int) -> None:
         if sinks.exists(spark, self.report):
-            done = spark.read.parquet(self.report).where(F.col(BATCH_COL) != batch_id).select("id")
+            done = spark.read.schema(REPORT_SCHEMA).parquet(self.report).where(F.col(BATCH_COL) != batch_id).select("id")
             found = found.join(done, "id", "left_anti")
         found.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(self.report)
 
@@ -94,4 +96,4 @@ def flush(spark: SparkSession, store: str, report: str, batch_id: int = 1 << 30)
 
 
 def report_rows(spark: SparkSession, report: str) -> DataFrame:
-    return spark.read.parquet(report).drop(BATCH_COL)
+    return spark.read.schema(REPORT_SCHEMA).parquet(report).drop(BATCH_COL)

@@ -28,6 +28,9 @@ from ..sources import sinks
 
 SHEET_SCHEMA = "file_name string, modified_at timestamp_ntz, sheet string, row_no int, cells array<string>"
 BATCH_COL = "load_batch"
+# Stated, since a table has no files to infer them from until a batch has rows to write.
+REGISTRY_SCHEMA = f"file_name string, fingerprint string, n_rows long, rejected boolean, {BATCH_COL} long"
+OFFERS_SCHEMA = f"source_file string, row_no int, client_id long, begin_date date, end_date date, crm_id int, {BATCH_COL} long"
 
 
 def fingerprints(rows: DataFrame) -> DataFrame:
@@ -46,9 +49,11 @@ class OffersSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         books = batch.where(F.lower("file_name").startswith("offers/") & F.lower("file_name").endswith(".xlsx"))
+        # a workbook that arrived twice since the last batch counts once
+        books = books.dropDuplicates(["file_name", "sheet", "row_no", "cells"])
         prints = fingerprints(books)
         if sinks.exists(spark, self.registry):
-            seen = spark.read.parquet(self.registry).where(F.col(BATCH_COL) != batch_id) \
+            seen = spark.read.schema(REGISTRY_SCHEMA).parquet(self.registry).where(F.col(BATCH_COL) != batch_id) \
                 .select("file_name", "fingerprint")
             prints = prints.join(seen, ["file_name", "fingerprint"], "left_anti")
         fresh = books.join(prints.select("file_name"), "file_name", "left_semi")
@@ -77,4 +82,4 @@ def start(spark: SparkSession, drop_dir: str, target: str, registry: str, checkp
 
 def loaded(spark: SparkSession, target: str) -> DataFrame:
     """The offers table without the batch column."""
-    return spark.read.parquet(target).drop(BATCH_COL)
+    return spark.read.schema(OFFERS_SCHEMA).parquet(target).drop(BATCH_COL)
