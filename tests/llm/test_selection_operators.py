@@ -93,7 +93,7 @@ def test_text_measures_equal_brute_force(spark):
         assert tuple(r[name] for name in names) == measured(texts[r.row.n_words]), texts[r.row.n_words]
 
 
-def test_quality_verdicts_agree_with_held_out_labels(spark, small_dir):
+def test_quality_verdicts_agree_with_labels(spark, small_dir):
     verdicts = quality.document_quality_verdicts(spark, small_dir)
     labels = spark.read.parquet(f"{small_dir}/labels.parquet").join(verdicts, "doc_id").where("NOT base_failed")
     assert labels.where("(quality = 1) = kept").count() >= 0.98 * labels.count()
