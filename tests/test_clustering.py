@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.operators import cluster
+from stratum.operators.dbscan import dbscan
 from stratum.plans import clustering as q
 
 
@@ -81,12 +82,10 @@ def test_silhouette_brute_force(spark, scaled):
     assert got[0]["k"] == 3 and got[0]["n"] == n
 
 
-def test_dbscan_brute_force(spark, small_dir, scaled):
-    ids, x = scaled
-    got = {r["policy_id"]: (r["cluster"], r["is_core"]) for r in q.dbscan_clusters(spark, small_dir).collect()}
-    d = _dist(x)
-    within = d <= 1.67
-    core = within.sum(1) >= 8
+def _dbscan(ids, x, eps, min_samples):
+    """Cluster and whether it is core, by id."""
+    within = _dist(x) <= eps
+    core = within.sum(1) >= min_samples
     label = np.full(len(ids), -1, dtype=np.int64)
     seen = np.zeros(len(ids), bool)
     for s in np.where(core)[0]:
@@ -105,8 +104,26 @@ def test_dbscan_brute_force(spark, small_dir, scaled):
         near = within[i] & core
         if near.any():
             label[i] = label[near].min()
-    for k, i in enumerate(ids):
-        assert got[i] == (label[k], bool(core[k])), i
+    return {int(i): (int(c), bool(k)) for i, c, k in zip(ids, label, core)}
+
+
+def test_dbscan_brute_force(spark, small_dir, scaled):
+    got = {r["policy_id"]: (r["cluster"], r["is_core"]) for r in q.dbscan_clusters(spark, small_dir).collect()}
+    assert got == _dbscan(*scaled, 1.67, 8)
+
+
+@pytest.mark.parametrize("gap", [0.9, 1.1], ids=["touching", "apart"])
+def test_dbscan_on_full_cells_near_the_radius(spark, gap):
+    """Two dense squares about one radius apart, some copies of a row, scattered rows between and beyond."""
+    random = np.random.default_rng(3)
+    left, right = random.uniform(0, 2, (400, 2)), random.uniform(0, 2, (400, 2)) + [2 + gap, 0]
+    x = np.concatenate([left, right, np.repeat([[20.0, 20.0]], 30, 0), random.uniform(-8, 16, (80, 2))])
+    ids = random.permutation(len(x)) - 5
+    rows = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)] + [(5000, [None, 1.0])],
+                                 "id long, features array<double>")
+    got = {r["id"]: (r["cluster"], r["is_core"]) for r in dbscan(rows, "id", 1.0, 6).collect()}
+    assert got == _dbscan(ids, x, 1.0, 6) | {5000: (-1, False)}
+    assert dbscan(rows.limit(0), "id").collect() == []
 
 
 def test_neighbor_graph_edges(spark, small_dir, scaled):

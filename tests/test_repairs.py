@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stratum.operators import clean, cluster, ingest, stats
+from stratum.operators.dbscan import dbscan
 from stratum.plans import baskets, clustering, monitoring
 from stratum.plans import ingest as loads
 
@@ -62,7 +63,7 @@ def test_constant_and_single_row_groups(spark):
 
 def test_chain_is_one_density_cluster(spark):
     rows = spark.createDataFrame([(i, [i * 0.5]) for i in range(130)], "id long, features array<double>")
-    assert {r.cluster for r in cluster.dbscan(rows, "id", 0.6, 2).collect()} == {0}
+    assert {r.cluster for r in dbscan(rows, "id", 0.6, 2).collect()} == {0}
 
 
 def test_kmeans_centres_and_lifted_rules(spark, small_dir):
