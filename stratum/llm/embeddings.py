@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.graph import connected_components
+from stratum.operators.graph import connected_components
 from stratum.session import ensure_checkpoint_dir
 from stratum.sources.tables import read_table
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stratum.llm.graph import connected_components
+from stratum.operators.graph import connected_components
 from stratum.session import ensure_checkpoint_dir
 from stratum.sources.tables import read_table
 
