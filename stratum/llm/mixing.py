@@ -29,6 +29,8 @@ BUCKET_ROWS = 1000
 BROADCAST_SOURCES = 100_000
 #: Quality weights of documents labelled good and bad; others weigh 1.
 GOOD, BAD = 2.0, 0.5
+#: Characters for each word of ordinary prose, the blank after it included.
+PROSE_CHARS = (4, 10)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -119,41 +121,50 @@ def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return docs.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("taken", taken).drop("of", "epochs", "cut", "part", "whole")
 
 
-def document_quality(labels: DataFrame) -> DataFrame:
-    """One quality weight for each labelled ``doc_id``; conflicting labels count as bad."""
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with the weight ``quality`` of labelled ids, else null; conflicting labels count as bad."""
     good = F.min("quality") == 1
-    return (
-        labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").alias("labelled"))
-        .agg(F.when(good, GOOD).otherwise(BAD).alias("quality"))
-    )
+    weights = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").alias("of")).agg(F.when(good, GOOD).otherwise(BAD).alias("quality"))
+    return docs.join(weights, F.col("doc_id") == F.col("of"), "left").drop("of")
+
+
+def n_words(text: Column) -> Column:
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
 
+def prose_weight(text: Column) -> Column:
+    """Quality weight of a text by itself: ``GOOD`` if its words are as long as those of prose, else ``BAD``."""
+    return F.when(F.try_divide(F.length(text), n_words(text)).between(*PROSE_CHARS), GOOD).otherwise(BAD)
 
-def keyed(docs: DataFrame, labels: DataFrame, *others: str, seed: int = 7) -> DataFrame:
-    """doc_id, source, size in words (null text: none) and sampling key of every row, and ``others``."""
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+
+def sized(docs: DataFrame, *others: str | Column) -> DataFrame:
+    """doc_id, source and size in words (null text: none) of every row, and ``others``."""
+    return docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), *others)
+
+
+def keyed(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """``docs`` (doc_id, size and the weight ``quality``; null: 1) with the sampling key of every row."""
     chance = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    return (
-        docs.select("doc_id", "source", size.alias("size"), *others)
-        .join(document_quality(labels), F.col("doc_id") == F.col("labelled"), "left")
-        .select("doc_id", "source", "size", (-F.log(chance) / F.coalesce("quality", F.lit(1.0))).alias("key"), *others)
-    )
+    return docs.withColumn("key", -F.log(chance) / F.coalesce("quality", F.lit(1.0))).drop("quality")
 
 
-def draw(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def draw(docs: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, always whole.
 
-    The one document of a source that the mix takes in part counts as taken if
-    the part is at least half of it.
+    Texts are weighted by ``prose_weight``, which the task that reads a text knows,
+    so that no text is shuffled.  The one document of a source that the mix takes
+    in part counts as taken if the part is at least half of it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    plan = plan_mix(keyed(docs, labels).checkpoint())
+    quality = prose_weight(F.col("text")).alias("quality")
+    plan = plan_mix(keyed(sized(docs, quality)).checkpoint())
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    return mix(keyed(rows, labels, "row"), plan).select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    return mix(keyed(sized(rows, "row", quality)), plan).select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Words that the mix takes of every document."""
     ensure_checkpoint_dir(spark)
-    docs = keyed(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "labels")).checkpoint()
+    docs = keyed(labelled(sized(read_table(spark, table_dir, "documents")), read_table(spark, table_dir, "labels"))).checkpoint()
     return mix(docs, plan_mix(docs)).select("doc_id", "size", "source_size", "target", "taken")

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 #: Words remembered per worker and generation; two generations are held.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 #: Texts of these characters only: ASCII, Latin-1 letters and common typography.
 PLAIN_TEXT = re.compile("[\\t\\n -~À-ÖØ-öø-ÿ–—‘’“”…]*")

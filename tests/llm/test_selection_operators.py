@@ -8,7 +8,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from stratum.llm import chat, embeddings, graph, mixing, quality, simhash, toxicity
+from stratum.llm import chat, embeddings, mixing, quality, simhash, toxicity
+from stratum.operators import graph
 
 
 def components(nodes, linked):
@@ -143,7 +144,7 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     docs += [(400, None, "a"), (401, "tiny", "B"), (None, "x y", "c"), (5, "again", "c"), (402, "", "void")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, source string")
     labels = spark.createDataFrame([(1, 1), (2, 0), (2, 1), (3, None)], "doc_id long, quality int")
-    keys = mixing.keyed(frame, labels)
+    keys = mixing.keyed(mixing.labelled(mixing.sized(frame), labels))
     rows = mixing.mix(keys, mixing.plan_mix(keys)).collect()
     sizes, taken = Counter(), Counter()
     for r in rows:
@@ -154,7 +155,7 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     expected = targets(sizes)
     assert {r.source: r.target for r in rows} == pytest.approx(expected)
     assert all(expected[s] - 2 < taken[s] <= expected[s] for s in sizes)
-    drawn = mixing.draw(frame, labels)
+    drawn = mixing.draw(frame)
     assert drawn.columns == frame.columns
     words = Counter()
     for r in drawn.collect():
