@@ -4,8 +4,8 @@ Each stage takes the documents that the stage before kept, written as Parquet:
 
 1. toxicity: drop documents that the severity model finds toxic;
 2. quality: drop documents that the weighted rules find bad;
-3. near_duplicates: keep one document of each SimHash group;
-4. mixing: take every source as often as its target weight asks;
+3. near_duplicates: keep one document of each SimHash group, and note its quality weight by the labels;
+4. mixing: take every source as often as its target weight asks, preferring good documents where it takes a part;
 5. packing: tokenise and pack what is left into training sequences.
 """
 
@@ -30,7 +30,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2)
+    weights = mixing.quality_weights(read_table(spark, sf_dir, "labels"))
+    return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2, about=weights)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,8 +29,6 @@ BUCKET_ROWS = 1000
 BROADCAST_SOURCES = 100_000
 #: Quality weights of documents labelled good and bad; others weigh 1.
 GOOD, BAD = 2.0, 0.5
-#: Characters for each word of ordinary prose, the blank after it included.
-PROSE_CHARS = (4, 10)
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
@@ -121,25 +119,22 @@ def mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return docs.join(plan, F.col("source").eqNullSafe(F.col("of"))).withColumn("taken", taken).drop("of", "epochs", "cut", "part", "whole")
 
 
-def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with the weight ``quality`` of labelled ids, else null; conflicting labels count as bad."""
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """The weight ``quality`` of every labelled ``doc_id``; conflicting labels count as bad."""
     good = F.min("quality") == 1
-    weights = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").alias("of")).agg(F.when(good, GOOD).otherwise(BAD).alias("quality"))
-    return docs.join(weights, F.col("doc_id") == F.col("of"), "left").drop("of")
-
+    return labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.when(good, GOOD).otherwise(BAD).alias("quality"))
 
-def n_words(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
-
-def prose_weight(text: Column) -> Column:
-    """Quality weight of a text by itself: ``GOOD`` if its words are as long as those of prose, else ``BAD``."""
-    return F.when(F.try_divide(F.length(text), n_words(text)).between(*PROSE_CHARS), GOOD).otherwise(BAD)
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with the weight ``quality`` of labelled ids, else null."""
+    weights = quality_weights(labels).withColumnRenamed("doc_id", "of")
+    return docs.join(weights, F.col("doc_id") == F.col("of"), "left").drop("of")
 
 
-def sized(docs: DataFrame, *others: str | Column) -> DataFrame:
+def sized(docs: DataFrame, *others: str) -> DataFrame:
     """doc_id, source and size in words (null text: none) of every row, and ``others``."""
-    return docs.select("doc_id", "source", n_words(F.col("text")).alias("size"), *others)
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    return docs.select("doc_id", "source", size.alias("size"), *others)
 
 
 def keyed(docs: DataFrame, seed: int = 7) -> DataFrame:
@@ -151,16 +146,17 @@ def keyed(docs: DataFrame, seed: int = 7) -> DataFrame:
 def draw(docs: DataFrame) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as it is taken, always whole.
 
-    Texts are weighted by ``prose_weight``, which the task that reads a text knows,
-    so that no text is shuffled.  The one document of a source that the mix takes
-    in part counts as taken if the part is at least half of it.
+    ``docs`` brings the weight ``quality`` along, see ``labelled``; the result is
+    without it.  As the weights stand beside the texts, no text is shuffled.  The
+    one document of a source that the mix takes in part counts as taken if the
+    part is at least half of it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    quality = prose_weight(F.col("text")).alias("quality")
-    plan = plan_mix(keyed(sized(docs, quality)).checkpoint())
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", "text")
+    plan = plan_mix(keyed(sized(docs, "quality")).checkpoint())
+    row = F.struct(*(name for name in docs.columns if name != "quality"))
+    rows = docs.select(row.alias("row"), "doc_id", "source", "text", "quality")
     copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(1).cast("int")
-    return mix(keyed(sized(rows, "row", quality)), plan).select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    return mix(keyed(sized(rows, "row", "quality")), plan).select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, table_dir: str) -> DataFrame:

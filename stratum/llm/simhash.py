@@ -109,11 +109,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return rows.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = 2, about: DataFrame | None = None
+) -> DataFrame:
     """The row with the smallest ``doc_id`` of each near-duplicate group, with the columns of ``docs``.
 
     Rows are told apart by id and content, since ids may be null (these come
-    last) or repeated; of rows equal in both, one stays.
+    last) or repeated; of rows equal in both, one stays.  ``about`` has one row
+    for a ``doc_id``, or none; its other columns are added to the rows kept.  They
+    are joined to the ids before these meet the texts, which so move only once.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     last = (1 << 63) - 1
@@ -124,7 +128,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     )
     prints = grouped(fingerprints(rows, keys, shingle_words).checkpoint(), max_bits)
     kept = prints.groupBy("component").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
-    return rows.drop("text").join(kept, list(keys)).dropDuplicates(list(keys)).select("row.*")
+    added = [name for name in about.columns if name != "doc_id"] if about else []
+    if about:
+        kept = kept.join(about.withColumnRenamed("doc_id", "id"), "id", "left")
+    return rows.drop("text").join(kept, list(keys)).dropDuplicates(list(keys)).select("row.*", *added)
 
 
 def document_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
