@@ -9,6 +9,8 @@ headings of running text, are kept with it.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments and anything
 that is not shown are left out before scoring, by their tags, roles and names.
+Names can mislead: an element that is named like a sidebar but holds the page's
+only article, or most of its text, stays.
 """
 
 from __future__ import annotations
@@ -41,15 +43,26 @@ INLINE = frozenset(
 #: Elements that never belong to an article's text.
 LEFT_OUT = RAW | frozenset("head nav footer aside form button select option svg math canvas template dialog object audio video menu".split())
 LEFT_OUT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
-LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|notification|alert|popup|modal|overlay"
-    r"|newsletter|subscribe|subscription|sidebar|side|rail|widgets?|menu|nav|navbar|navigation|breadcrumbs?|pager|pagination|toolbar"
-    r"|masthead|footer|comments?|commentlist|disqus|respond|replies|reply|share|sharing|social|related|recommended|recommendations"
-    r"|login|signup|hidden)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Names of parts that are left out even if they hold most of the page's text.
+ADDED_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising advertorial adsense sponsor sponsors sponsored sponsorship promo promos"
+    " promoted promotion promotions promotional cookie cookies consent gdpr newsletter subscribe subscription comment comments commentlist"
+    " disqus respond replies reply related recommended recommendations".split()
+)
+#: Names of parts that are left out unless the page's text turns out to stand in them.
+ASIDE_NAMES = frozenset(
+    "banner notice notification alert popup modal overlay sidebar side rail widget widgets menu nav navbar navigation breadcrumb breadcrumbs"
+    " pager pagination toolbar masthead footer share sharing social login signup".split()
 )
 #: Headers that stand for the page unless they are within an article.
-HEADER_NAMES = re.compile(r"(?:^|[\s_-])(?:header|site-title|topbar)(?:$|[\s_-])", re.IGNORECASE)
+HEADER_NAMES = frozenset(("header", "topbar"))
+#: Words that say where or in what form a part stands; a name may join them, and digits, to those above.
+PLACES = frozenset(
+    "area article bar block blocks blog body bottom box button buttons col column container content entry form global group inner item items"
+    " left link links list lists main message mobile outer page post posts primary right row secondary section site slot text title top unit"
+    " wrap wrapper".split()
+)
+KNOWN = ADDED_NAMES | ASIDE_NAMES | HEADER_NAMES | PLACES
 WHOLE = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that a start tag ends if they are still open, up to the nearest of the boundaries.
@@ -65,6 +78,10 @@ class Element:
     parent: Element | None
     left_out: bool
     in_article: bool
+    #: The nearest element, this one included, that is to be left out by its name.
+    aside: Element | None = None
+    held: float = 0.0
+    holds_article: bool = False
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
@@ -73,7 +90,18 @@ class Element:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
 
-def _left_out(tag: str, attributes: str, parent: Element) -> bool:
+def _named(names: list[str]) -> set[str]:
+    """The words of names that consist of known words only: those of site-footer, but not of has-footer or footer-notes."""
+    found: set[str] = set()
+    for name in names:
+        words = {word for word in name.replace("_", "-").split("-") if word and not word.isdigit()}
+        if words <= KNOWN:
+            found |= words
+    return found
+
+
+def _left_out(tag: str, attributes: str, parent: Element) -> bool | None:
+    """Whether an element is left out; None if only its name speaks for that."""
     if parent.left_out or tag in LEFT_OUT:
         return True
     if tag in ("body", "html"):
@@ -90,7 +118,12 @@ def _left_out(tag: str, attributes: str, parent: Element) -> bool:
     names = f"{named.get('class', '')} {named.get('id', '')}"
     if tag in WHOLE and not re.search("comment", names, re.IGNORECASE):
         return False
-    return bool(LEFT_OUT_NAMES.search(names) or (not parent.in_article and HEADER_NAMES.search(names)))
+    whole = names.lower().split()
+    words = _named(whole)
+    if words & ADDED_NAMES or "hidden" in whole or "visually-hidden" in whole:
+        return True
+    page_header = not parent.in_article and (words & HEADER_NAMES or "site-title" in whole)
+    return None if words & ASIDE_NAMES or page_header else False
 
 
 def _blocks(html: str) -> Iterator[tuple[Element, str, int]]:
@@ -124,7 +157,7 @@ def _blocks(html: str) -> Iterator[tuple[Element, str, int]]:
                 parts.append(" ")
             if tag in VOID or at.left_out:
                 continue
-            if not match[1] and _left_out(tag, match[3], at):  # an inline element that is not shown, or an advert
+            if not match[1] and _left_out(tag, match[3], at) is not False:  # an inline element that is not shown, or an advert
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, position)
                 position = end.end() if end else position
                 links -= tag == "a"
@@ -151,7 +184,10 @@ def _blocks(html: str) -> Iterator[tuple[Element, str, int]]:
             opened = opened.parent
         if tag in VOID:
             continue
-        at = Element(tag, at, _left_out(tag, match[3], at), at.in_article or tag in WHOLE)
+        left_out = _left_out(tag, match[3], at)
+        at = Element(tag, at, bool(left_out), at.in_article or tag in WHOLE, at.aside)
+        if left_out is None:
+            at.aside = at
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, position)
             position, at = (end.end() if end else len(html)), at.parent
@@ -161,9 +197,41 @@ def _blocks(html: str) -> Iterator[tuple[Element, str, int]]:
             yield at, text, in_links
 
 
+def _points(holder: Element, text: str, in_links: int) -> float:
+    """What a block of text adds to the elements around it; headings add nothing."""
+    return 0.0 if holder.tag in HEADINGS else (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+
+
+def _without_asides(blocks: list[tuple[Element, str, int]]) -> list[tuple[Element, str, int]]:
+    """``blocks`` without those in elements left out by name, unless the page's text stands in these."""
+    if all(holder.aside is None for holder, _, _ in blocks):
+        return blocks
+    total, article_outside = 0.0, False
+    for holder, text, in_links in blocks:
+        points = _points(holder, text, in_links)
+        total += points
+        article_outside |= holder.aside is None and holder.in_article and points > 0
+        element: Element | None = holder if holder.aside else None
+        in_article = False
+        while element:
+            in_article |= element.tag in WHOLE
+            if element.aside is element:
+                element.held += points
+                element.holds_article |= in_article
+            element = element.parent
+
+    def stays(holder: Element) -> bool:
+        aside = holder.aside
+        while aside and not article_outside and (aside.holds_article or aside.held > total / 2):
+            aside = aside.parent.aside if aside.parent else None
+        return aside is None
+
+    return [block for block in blocks if stays(block[0])]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none."""
-    blocks = list(_blocks(html or ""))
+    blocks = _without_asides(list(_blocks(html or "")))
     containers: dict[int, Element] = {}
     for holder, text, in_links in blocks:
         element: Element | None = holder
@@ -173,7 +241,7 @@ def main_text(html: str | None) -> str:
             element = element.parent
         if holder.tag in HEADINGS:
             continue
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - in_links / len(text))
+        points = _points(holder, text, in_links)
         container = holder.parent if holder.parent and holder.tag in ("p", "pre", "blockquote", "li", "td") else holder
         for share in (1.0, 0.5):
             if container:

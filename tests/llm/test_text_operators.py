@@ -87,6 +87,18 @@ def test_main_text(spark):
     assert sorted(len(r.text) for r in html_text.extract(pages).collect()) == [0, len("\n".join(expected)), 249999]
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><article>{}</article><div class="sidebar">Side</div></div>',
+    '<div class="content hidden-print">{}</div><div class="site-footer">Foot</div>',
+    '<div class="overlay"><div class="nav"><a href=x>Home</a></div><main>{}</main></div>',
+    '<div id="side">{}</div><div class="comments"><p>I, like, this, a, lot, and, more, than, the, text</p></div>',
+    '<article>{}</article><div class="sidebar"><article><p>Another, teaser, with, commas</p></article></div>',
+])
+def test_text_in_wrappers_with_misleading_names_stays(page):
+    text = ["A first, longer paragraph of the page's text.", "A second one, side effects included."]
+    assert html_text.main_text(page.format(f'<p>{text[0]}</p><p id="side-effects">{text[1]}</p>')).split("\n") == text
+
+
 def test_archives_round_trip(spark, tmp_path):
     shared, own = b"shared " * 200, "é".encode() * 700
     pages = spark.createDataFrame(
