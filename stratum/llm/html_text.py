@@ -4,8 +4,9 @@ Each paragraph earns points for its length and its commas and passes them to the
 element around it, and half of them one level further up.  An element's score is
 discounted by the share of its text that stands in links.  The element with the
 best score is the article; if it lies within an ``article`` or ``main`` element,
-that whole element is.  Siblings that score well, or that are paragraphs or
-headings of running text, are kept with it.
+that whole element is.  Otherwise the article reaches up to the element around
+all that score well, such as the columns of a page, and what stands there with
+few links is kept whatever its score.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, comments and anything
 that is not shown are left out before scoring, by their tags, roles and names.
@@ -68,7 +69,7 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 #: Elements that a start tag ends if they are still open, up to the nearest of the boundaries.
 ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 BOUNDARIES = frozenset("ul ol dl table article main section div body".split())
-#: A sibling stays with the article from this share of its score, or below this share of text in links.
+#: What scores well has this share of the best score; few links are up to this share of the text.
 SIBLING_SCORE, SIBLING_LINKS = 0.2, 0.25
 
 
@@ -89,6 +90,9 @@ class Element:
     def score(self) -> float:
         return self.points * (1 - self.link_chars / self.chars) if self.chars else 0.0
 
+    def few_links(self) -> bool:
+        return self.link_chars <= SIBLING_LINKS * self.chars
+
 
 def _named(names: list[str]) -> set[str]:
     """The words of names that consist of known words only: those of site-footer, but not of has-footer or footer-notes."""
@@ -229,6 +233,25 @@ def _without_asides(blocks: list[tuple[Element, str, int]]) -> list[tuple[Elemen
     return [block for block in blocks if stays(block[0])]
 
 
+def _around(best: Element, others: list[Element]) -> Element | None:
+    """The nearest element around ``best`` that also holds or is each of ``others``."""
+    heights: dict[int, int] = {}
+    line: list[Element] = []
+    element: Element | None = best
+    while element:
+        heights[id(element)] = len(line)
+        line.append(element)
+        element = element.parent
+    top = 1
+    for other in others:
+        element, inside = other, False
+        while element and id(element) not in heights:
+            element, inside = element.parent, True
+        if element and inside:  # an element around the best one scores by what it holds
+            top = max(top, heights[id(element)])
+    return line[top] if top < len(line) else None
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty if the page has none."""
     blocks = _without_asides(list(_blocks(html or "")))
@@ -257,20 +280,23 @@ def main_text(html: str | None) -> str:
         around = around.parent
     enough = SIBLING_SCORE * best.score()
 
-    def kept(element: Element | None) -> bool:
+    top = best.parent if best.tag in WHOLE else _around(best, [c for c in containers.values() if c.few_links() and c.score() >= enough])
+
+    def kept(holder: Element, text: str, in_links: int) -> bool:
+        if holder is top and best.tag not in WHOLE:
+            return in_links <= SIBLING_LINKS * len(text)
+        element: Element | None = holder
         while element:
             if element is best:
                 return True
-            if element.parent is best.parent and best.parent and best.tag not in WHOLE:
-                running = element.tag in HEADINGS or element.tag in ("p", "pre", "blockquote", "ul", "ol", "table")
-                few_links = element.link_chars <= SIBLING_LINKS * element.chars
-                return few_links and (running or element.score() >= enough)
-            if element.parent is best.parent and element.tag == best.tag:
+            if element.parent is top and top and best.tag not in WHOLE:
+                return element.few_links()
+            if element.parent is top and element.tag == best.tag:
                 return element.score() >= enough
             element = element.parent
         return False
 
-    return "\n".join(text for holder, text, _ in blocks if kept(holder))
+    return "\n".join(block[1] for block in blocks if kept(*block))
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -99,6 +99,17 @@ def test_text_in_wrappers_with_misleading_names_stays(page):
     assert html_text.main_text(page.format(f'<p>{text[0]}</p><p id="side-effects">{text[1]}</p>')).split("\n") == text
 
 
+def test_short_sections_and_columns_stay_without_an_article_element():
+    long, short = "A long paragraph, with commas, and more, of them, " * 9, "A short section."
+    column = "<div><div><p>{}</p></div></div>"
+    links = "<div><a href=x>One page</a> <a href=y>Another page</a></div>"
+    for page, expected in (
+        (f"<div><div>{f'<p>{long}</p>' * 9}</div><div>{short}</div>{links}</div>", [long.strip()] * 9 + [short]),
+        (f"<div>{column.format(long)}{column.format(long + 'end')}{column.format(short)}{links}</div>", [long.strip(), long + "end", short]),
+    ):
+        assert html_text.main_text(page).split("\n") == expected
+
+
 def test_archives_round_trip(spark, tmp_path):
     shared, own = b"shared " * 200, "é".encode() * 700
     pages = spark.createDataFrame(
