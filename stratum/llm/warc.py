@@ -6,7 +6,9 @@ start at any record.  A page whose payload another page shares is written as a
 
 The reader works through an archive in chunks: it inflates one member at a time,
 frames the record by its Content-Length and checks the payload against its
-digest.  Its memory is bounded by the largest record, not by the archive.
+digest.  Its memory is bounded by the largest record, not by the archive.  An
+archive must hold as many records as were written, and what a revisit states of
+its payload must be true of the response it refers to.
 """
 
 from __future__ import annotations
@@ -157,8 +159,23 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return rows.mapInArrow(written, "path string, records long").checkpoint()
 
 
+def check_revisits(records: DataFrame) -> None:
+    """Raise ``ArchiveError`` unless each revisit refers to a response with the digest and length that it states."""
+    revisit = F.col("record_type") == "revisit"
+    holder = F.when(revisit, F.col("refers_to")).otherwise(F.col("page_id")).alias("holder")
+    payloads = records.groupBy(holder, "payload_digest", "payload_bytes").agg(
+        F.max(revisit).alias("referred"), F.max(~revisit & F.col("page_id").isNotNull()).alias("held")
+    )
+    wrong = payloads.where("referred AND NOT held").first()
+    if wrong:
+        raise ArchiveError(f"page {wrong.holder} does not hold the payload {wrong.payload_digest} that others refer to")
+
+
 def read_archives(archives: DataFrame) -> DataFrame:
-    """Every record of the archives in ``path``, as a row of ``RECORDS``."""
+    """Every record of the archives in ``path``, each with its count in ``records``, as a row of ``RECORDS``.
+
+    The archives are read once at the call, to check the revisits, and again for the rows.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([
@@ -166,21 +183,26 @@ def read_archives(archives: DataFrame) -> DataFrame:
             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
         ])
         for batch in batches:
-            for path in batch["path"].to_pylist():
+            for path, expected in zip(batch["path"].to_pylist(), batch["records"].to_pylist(), strict=True):
                 source, name = fs.FileSystem.from_uri(path)
-                rows, size = [], 0
+                rows, size, count = [], 0, 0
                 with source.open_input_stream(name, compression=None) as file:
                     for member in members(file):
                         rows.append(parse_record(member))
                         size += len(member)
+                        count += 1
                         if size >= 16 * CHUNK:
                             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), schema.types)), schema=schema)
                             rows, size = [], 0
+                if count != expected:
+                    raise ArchiveError(f"{path} has {count} records instead of {expected}")
                 if rows:
                     yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows, strict=True), schema.types)), schema=schema)
 
-    spread = archives.select("path").repartition(max(1, archives.count()), "path")
-    return spread.mapInArrow(read, RECORDS)
+    spread = archives.select("path", "records").repartition(max(1, archives.count()), "path")
+    records = spread.mapInArrow(read, RECORDS)
+    check_revisits(records)
+    return records
 
 
 def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -133,3 +133,17 @@ def test_damaged_archives_are_refused(tmp_path):
         list(warc.members(file))
     with pytest.raises(warc.ArchiveError):
         warc.parse_record(zlib.decompress(member, 31).replace(b"payload\r\n", b"PAYLOAD\r\n"))
+
+
+def test_missing_records_and_wrong_revisits_are_refused(spark, tmp_path):
+    # Made-up archive; its revisit states the digest of the payload given.
+    def read(payload, count):
+        path = tmp_path / f"{payload.decode()}.warc.gz"
+        path.write_bytes(warc.record(2, "u", b"shared") + warc.record(1, "v", payload, refers_to=2))
+        return warc.read_archives(spark.createDataFrame([(str(path), count)], "path string, records long")).count()
+
+    assert read(b"shared", 2) == 2
+    with pytest.raises(warc.ArchiveError, match="page 2 does not hold"):
+        read(b"other", 2)
+    with pytest.raises(Exception, match="has 2 records instead of 3"):
+        read(b"shared", 3)
