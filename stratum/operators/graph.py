@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratum.session import ensure_checkpoint_dir
+from stratum.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,26 +14,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable.  In every round each node
     joins the neighbour of lowest rank, ranks being hashes that change from
     round to round, so that even a long chain shrinks by a constant share and
-    the rounds grow with the logarithm of the longest path.  Links of a node to
-    itself are ignored; an empty table gives no rows.
+    the rounds grow with the logarithm of the longest path.  Afterwards the
+    rounds are followed backwards, from the last nodes to all.  Links of a node
+    to itself are ignored; an empty table gives no rows.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    links = links.where("src <> dst").select("src", "dst").distinct().checkpoint()
-    members = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("root", F.col("node"))
-    turn = 0
+    links = stored(links.where("src <> dst").select("src", "dst").distinct(), "links")
+    rounds: list[DataFrame] = []
     while not links.isEmpty():
-        turn += 1
         both = links.union(links.select("dst", "src")).union(links.select("src", "src")).union(links.select("dst", "dst"))
-        joins = both.groupBy("src").agg(F.min_by("dst", F.struct(F.xxhash64("dst", F.lit(turn)), "dst")).alias("joined"))
-        joins = joins.withColumnRenamed("src", "from").checkpoint()
-        members = (
-            members.join(joins, F.col("root") == F.col("from"), "left")
-            .select("node", F.coalesce("joined", "root").alias("root")).checkpoint()
+        rank = F.struct(F.xxhash64("dst", F.lit(len(rounds))), "dst")
+        joins = stored(both.groupBy(F.col("src").alias("node")).agg(F.min_by("dst", rank).alias("root")), "joins")
+        rounds.append(joins)
+        to_src, to_dst = (joins.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root")) for end in ("src", "dst"))
+        links = stored(
+            links.join(to_src, "src").join(to_dst, "dst").select(F.col("src_root").alias("src"), F.col("dst_root").alias("dst"))
+            .where("src <> dst").distinct(),
+            "links",
         )
-        links = (
-            links.join(joins, F.col("src") == F.col("from")).select(F.col("joined").alias("src"), "dst")
-            .join(joins, F.col("dst") == F.col("from")).select("src", F.col("joined").alias("dst"))
-            .where("src <> dst").distinct().checkpoint()
-        )
-    smallest = members.groupBy("root").agg(F.min("node").alias("component"))
+    if not rounds:
+        return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    members = rounds.pop()
+    while rounds:
+        last = members.select(F.col("node").alias("root"), F.col("root").alias("last"))
+        members = stored(rounds.pop().join(last, "root", "left").select("node", F.coalesce("last", "root").alias("root")), "members")
+    smallest = stored(members.groupBy("root").agg(F.min("node").alias("component")), "components")
     return members.join(smallest, "root").select("node", "component")

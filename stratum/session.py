@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -36,8 +38,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting always wins.  Only when nothing is configured (a
-    local test run) is a fresh private folder created and registered.
+    The cluster's setting always wins.  Only a local session without one gets a
+    fresh private folder; on a cluster, executors could not read each other's
+    files there, so a missing setting is an error.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if configured:
@@ -47,7 +50,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="stratum-ckpt-")
     spark.conf.set(CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+def fresh_path(spark: SparkSession, name: str) -> str:
+    """A path beside the checkpoints that nothing has been written to."""
+    return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str = "stored") -> DataFrame:
+    """``df`` written as Parquet beside the checkpoints and read back.
+
+    Like a checkpoint this cuts lineage and survives lost executors.  Unlike one,
+    it gives the planner the true size of the rows: estimates carried over a
+    checkpoint multiply with every join of an iterative job.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
