@@ -1,4 +1,4 @@
-"""Connected components of a link table by repeated contraction."""
+"""Connected components and shortest paths of a link table."""
 
 from __future__ import annotations
 
@@ -39,3 +39,22 @@ def connected_components(links: DataFrame) -> DataFrame:
         members = stored(rounds.pop().join(last, "root", "left").select("node", F.coalesce("last", "root").alias("root")), "members")
     smallest = stored(members.groupBy("root").agg(F.min("node").alias("component")), "components")
     return members.join(smallest, "root").select("node", "component")
+
+
+def shortest_paths(links: DataFrame) -> DataFrame:
+    """(src, dst, hops) for every pair of different nodes joined by a directed path of ``links`` (src, dst).
+
+    Known paths double in length each round: a shortest path of more than ``n``
+    links passes a node exactly ``n`` links from its start, and the rest of it is
+    known by then.  Rounds so grow with the logarithm of the longest distance, and
+    circles do no harm.  The result has a row per connected pair.
+    """
+    ends = ("src", "dst")
+    found = stored(links.where("src <> dst").select(*ends).distinct().withColumn("hops", F.lit(1)), "paths")
+    reach = 1
+    while not (farthest := found.where(F.col("hops") == reach)).isEmpty():
+        onward = found.select(F.col("src").alias("via"), "dst", (F.col("hops") + reach).alias("hops"))
+        longer = farthest.select("src", F.col("dst").alias("via")).join(onward, "via").where("src <> dst").select(*ends, "hops")
+        found = stored(found.union(longer).groupBy(*ends).agg(F.min("hops").alias("hops")), "paths")
+        reach *= 2
+    return found

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import pretty_size
 from . import order_stats
 from .clean import with_stats
+from .graph import shortest_paths
 from .sequence import latest_per_key, next_row
 
 TABLE_KEYS = ["db_name", "schema_name", "table_name"]
@@ -231,6 +232,30 @@ def mart_status(runs: DataFrame, tasks: DataFrame, deps: DataFrame, as_of: str)
                       F.col("started_at").cast("timestamp"), F.col("ended_at").cast("timestamp"), label.alias("status_label"))
 
 
+def needed_tables(deps: DataFrame) -> DataFrame:
+    """(mart, source_table, hops): the tables that each mart needs, directly or through other marts.
+
+    Tables that are marts themselves are followed, not listed.  ``hops`` is the
+    smallest number of dependencies between the two, 1 for a direct source.
+    """
+    edges = deps.select("mart", "source_table").distinct()
+    marts = edges.select("mart").distinct()
+    of_marts = edges.join(marts.select(F.col("mart").alias("source_table")), "source_table", "left_semi")
+    between = shortest_paths(of_marts.select(F.col("mart").alias("src"), F.col("source_table").alias("dst")))
+    reached = between.union(marts.select("mart", "mart", F.lit(0))).toDF("mart", "via", "hops")
+    tables = edges.join(marts.select(F.col("mart").alias("source_table")), "source_table", "left_anti")
+    direct = tables.select(F.col("mart").alias("via"), "source_table")
+    return reached.join(direct, "via").groupBy("mart", "source_table").agg((F.min("hops") + 1).alias("hops"))
+
+
+def mart_blockers(runs: DataFrame, tasks: DataFrame, deps: DataFrame, as_of: str) -> DataFrame:
+    """The needed tables of each mart whose latest load since yesterday is not successful."""
+    needed = needed_tables(deps)
+    status = mart_status(runs, tasks, needed, as_of).where("status_label <> 'SUCCESSFUL'")
+    return needed.join(status, ["mart", "source_table"]).select(
+        "mart", "source_table", "hops", "status_label", "run_id", "started_at")
+
+
 def mart_forecast(runs: DataFrame, tasks: DataFrame, deps: DataFrame, as_of: str) -> DataFrame:
     """Today's run state of each mart task with start and end predicted from recent successful runs."""
     t = tasks.select("task_id", "task_name", "task_desc", loaded_table().alias("_table"))

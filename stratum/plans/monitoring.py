@@ -180,6 +180,25 @@ FROM e LEFT JOIN r ON r.source_table = e.source_table AND r.rn = 1
 """
 
 
+def mart_blockers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What every mart still waits for today, followed through the marts that feed it."""
+    return monitor.mart_blockers(read_table(spark, table_dir, "task_runs"), read_table(spark, table_dir, "tasks"),
+                                 read_table(spark, table_dir, "mart_deps"), AS_OF)
+
+
+MART_BLOCKERS_SQL = f"""
+WITH RECURSIVE e AS (SELECT DISTINCT mart, source_table FROM mart_deps),
+n AS (SELECT mart, source_table, 1 AS hops FROM e
+      UNION SELECT n.mart, e.source_table, n.hops + 1 FROM n JOIN e ON e.mart = n.source_table
+            WHERE n.hops <= (SELECT count(DISTINCT mart) FROM mart_deps)),
+d AS (SELECT mart, source_table, min(hops)::INTEGER AS hops FROM n
+      WHERE source_table NOT IN (SELECT mart FROM mart_deps) GROUP BY mart, source_table),
+s AS ({MART_STATUS_SQL})
+SELECT d.mart, d.source_table, d.hops, s.status_label, s.run_id, s.started_at
+FROM d JOIN (SELECT DISTINCT ON (source_table) * FROM s) s USING (source_table) WHERE s.status_label <> 'SUCCESSFUL'
+"""
+
+
 def mart_forecast(spark: SparkSession, table_dir: str) -> DataFrame:
     return monitor.mart_forecast(read_table(spark, table_dir, "task_runs"), read_table(spark, table_dir, "tasks"),
                                  read_table(spark, table_dir, "mart_deps"), AS_OF)

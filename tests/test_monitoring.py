@@ -17,6 +17,7 @@ CASES = [
     (q.duplicate_indexes, q.DUPLICATE_INDEXES_SQL),
     (q.run_anomalies, q.RUN_ANOMALIES_SQL),
     (q.mart_status, q.MART_STATUS_SQL),
+    (q.mart_blockers, q.MART_BLOCKERS_SQL),
     (q.mart_forecast, q.MART_FORECAST_SQL),
     (q.task_run_summary, q.TASK_RUN_SUMMARY_SQL),
     (q.table_freshness, q.TABLE_FRESHNESS_SQL),
