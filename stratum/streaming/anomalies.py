@@ -1,99 +1,161 @@
-"""Keep the run anomaly report current as process-log events arrive.
-
-Events arrive roughly in the order they were written, in any order within
-a delivery, and a late event is at most ``lateness`` behind the newest
-event seen (in event time).  Each micro-batch:
-
-1. stores its events in the event store (the batch's own partition, so a
-   replayed batch overwrites rather than duplicates);
-2. re-pairs every start of the processes the batch touched with the next
-   event of its process in id order, over all stored events;
-3. reports starts that are *settled*: labelled (next is a start, or an end
-   more than an hour later) and whose next event is older than the newest
-   event seen minus ``lateness``, so no straggler within the lateness bound
-   can still come between them; each start is reported once.
-
-A start with no next event is never reported: it may still end.
-:func:`flush` settles everything once the input is complete; with
-``lateness=None`` nothing is reported before the flush, which is exact for
-any arrival order.
+"""Keep the run anomaly report current as process-log events arrive, in any order and however late.
+
+Whether a start is reported depends on the next event of its process, so each
+process keeps its events as keyed state.  The events lie in pages of bounded size,
+sorted by id; an arriving event touches its page and, at a page's edge, the one
+before.  Memory so stays bounded for a process that writes a third of the log.
+
+The state returns only what changed: a start that is now reported, reported for
+another reason, or no longer (``error`` NULL), since a late event can come between
+a start and what followed it.  Changes carry a version that rises within a process.
+:class:`ChangeSink` appends them, one partition per micro-batch, so that a batch
+replayed after a failure overwrites its own changes.  The current report is the
+latest version of each start.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from bisect import bisect_right
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from ..operators.monitor import NOT_FINISHED, RAN_OVER_HOUR, process_key
-from ..operators.sequence import next_row
 from ..sources import sinks
 
 LOG_SCHEMA = "id long, name_pr string, status string, created_at timestamp_ntz"
 BATCH_COL = "load_batch"
-# Stated, since the report has no files to infer it from until an anomaly is found.
-REPORT_SCHEMA = f"id long, name_pr string, status string, created_at timestamp, error string, {BATCH_COL} long"
-
-
-def label_settled(events: DataFrame, horizon, max_hours: float = 1.0) -> DataFrame:
-    """Labelled starts whose next event is at or before ``horizon`` (None: all of them)."""
-    keyed = events.withColumn("_proc", process_key())
-    paired = next_row(keyed, "_proc", "id", ["name_pr", "created_at"])
-    limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(float(max_hours) * 3600))
-    start = F.col("name_pr").endswith("start")
-    label = F.when(F.col("next_name_pr").endswith("start"), NOT_FINISHED) \
-        .when(F.col("next_name_pr").endswith("end") & (F.col("next_created_at") > F.col("created_at") + limit), RAN_OVER_HOUR)
-    out = paired.where(start & F.col("next_id").isNotNull()).withColumn("error", label)
-    out = out.where(F.col("error").isNotNull())
-    if horizon is not None:
-        out = out.where(F.col("next_created_at") <= horizon)
-    return out.select("id", "name_pr", "status", F.col("created_at").cast("timestamp"), "error")
+CHANGES = "id long, name_pr string, status string, created_at timestamp_ntz, error string, version long"
+# Stated, since there are no files to infer it from until an anomaly is found.
+STORED_CHANGES = f"{CHANGES}, {BATCH_COL} long"
+PAGE = "ids array<long>, names array<string>, statuses array<string>, times array<long>, errors array<string>"
+HOUR = 3_600_000_000
+#: Name of each process's first page, which takes events earlier than all known ones too.
+BEFORE_ALL = -(1 << 63)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def error_of(event: tuple, following: tuple | None, limit: int = HOUR) -> str | None:
+    """Why a start (id, name, status, microseconds, ...) is reported, given the next event of its process."""
+    if following is None or not event[1].endswith("start"):
+        return None
+    if following[1].endswith("start"):
+        return NOT_FINISHED
+    return RAN_OVER_HOUR if following[1].endswith("end") and following[3] > event[3] + limit else None
+
+
+class ProcessEvents(StatefulProcessor):
+    """The events of one process, in pages of at most ``page_events`` sorted by id."""
+
+    def __init__(self, page_events: int = 512, limit: int = HOUR):
+        self.page_events, self.limit = page_events, limit
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.index = handle.getValueState("index", "firsts array<long>, version long")
+        self.pages = handle.getMapState("pages", "first long", PAGE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        firsts, version = self.index.get() or ([], 0)
+        firsts = list(firsts)
+        for arrived in rows:
+            version += 1
+            times = arrived["created_at"].astype("datetime64[us]").astype("int64")
+            events = zip(arrived["id"].tolist(), arrived["name_pr"], arrived["status"], times.tolist(), strict=True)
+            changed = self._merge(firsts, sorted((*event, None) for event in events))
+            if changed:
+                found = pd.DataFrame(changed, columns=["id", "name_pr", "status", "created_at", "error"])
+                found["created_at"] = found["created_at"].astype("datetime64[us]")
+                yield found.assign(version=version)
+        self.index.update((firsts, version))
+
+    def close(self) -> None:
+        pass
+
+    def _page(self, first: int) -> list[tuple]:
+        return list(zip(*self.pages.getValue((first,)), strict=True))
+
+    def _merge(self, firsts: list[int], arrived: list[tuple]) -> list[tuple]:
+        """Sort events into their pages, from the last page to the first, and return the starts whose error changed."""
+        if not firsts:
+            firsts.append(BEFORE_ALL)
+            self.pages.updateValue((firsts[0],), ([], [], [], [], []))
+        changed, at = [], len(firsts) - 1
+        following, edge_moved = None, False  # the event after the current page, and whether it is another than before
+        while at >= 0 and (arrived or edge_moved):
+            if not edge_moved:  # go to the page of the greatest event left
+                page_of = max(0, bisect_right(firsts, arrived[-1][0]) - 1)
+                if page_of < at or following is None:
+                    at = page_of
+                    following = self._page(firsts[at + 1])[0] if at + 1 < len(firsts) else None
+            page = self._page(firsts[at])
+            before, known = page[:1], {event[0] for event in page}
+            while arrived and (at == 0 or arrived[-1][0] >= firsts[at]):
+                event = arrived.pop()
+                if event[0] not in known:  # an event that arrives twice is one event
+                    page.append(event)
+                    known.add(event[0])
+            page.sort(key=lambda event: event[0])
+            for i in reversed(range(len(page))):
+                error = error_of(page[i], page[i + 1] if i + 1 < len(page) else following, self.limit)
+                if error != page[i][4]:
+                    page[i] = (*page[i][:4], error)
+                    changed.append(page[i])
+            self._store(firsts, at, page)
+            edge_moved, following = page[:1] != before and at > 0, page[0]
+            at -= 1
+        return changed
+
+    def _store(self, firsts: list[int], at: int, page: list[tuple]) -> None:
+        size = self.page_events // 2 if len(page) > self.page_events else len(page)
+        for start in range(0, len(page), size):
+            part = page[start : start + size]
+            first = part[0][0] if start else firsts[at]
+            self.pages.updateValue((first,), tuple(map(list, zip(*part, strict=True))))
+        firsts[at + 1 : at + 1] = [page[start][0] for start in range(size, len(page), size)]
+
+
+class ChangeSink:
+    """``foreachBatch`` handler that stores a micro-batch's changes in a partition of its own."""
+
+    def __init__(self, changes: str):
+        self.changes = changes
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH_COL).parquet(self.changes))
 
-class AnomalySink:
-    def __init__(self, store: str, report: str, lateness: dt.timedelta | None):
-        self.store, self.report, self.lateness = store, report, lateness
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(self.store)
-        events = spark.read.parquet(self.store).where(F.col(BATCH_COL) <= batch_id).drop(BATCH_COL)
-        touched = batch.select(process_key().alias("_proc")).distinct()
-        mine = events.withColumn("_proc", process_key()).join(touched, "_proc", "left_semi").drop("_proc")
-        if self.lateness is None:
-            return
-        newest = events.agg(F.max("created_at").alias("_h")).first()["_h"]
-        if newest is None:
-            return
-        horizon = F.lit(newest - self.lateness).cast("timestamp_ntz")
-        self._emit(spark, label_settled(mine, horizon), batch_id)
-
-    def _emit(self, spark: SparkSession, found: DataFrame, batch_id: int) -> None:
-        if sinks.exists(spark, self.report):
-            done = spark.read.schema(REPORT_SCHEMA).parquet(self.report).where(F.col(BATCH_COL) != batch_id).select("id")
-            found = found.join(done, "id", "left_anti")
-        found.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(self.report)
-
-
-def start(spark: SparkSession, source_dir: str, store: str, report: str, checkpoint: str,
-          lateness: dt.timedelta | None = dt.timedelta(days=2), available_now: bool = False,
+def start(spark: SparkSession, source_dir: str, changes: str, checkpoint: str, available_now: bool = False,
           every: str = "1 minute", files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the stream; a query started again on the same ``checkpoint`` goes on where it stopped.
+
+    Sets the session's state store to RocksDB, which keyed state needs.
+    """
+    spark.conf.set(STATE_STORE, ROCKSDB)
     reader = spark.readStream.schema(LOG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    writer = reader.parquet(source_dir).writeStream.foreachBatch(AnomalySink(store, report, lateness)) \
-        .option("checkpointLocation", checkpoint)
+    log = reader.parquet(source_dir).withColumn("process", process_key())
+    found = log.groupBy("process").transformWithStateInPandas(
+        ProcessEvents(), CHANGES, outputMode="Update", timeMode="None")
+    writer = found.writeStream.foreachBatch(ChangeSink(changes)).outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
-def flush(spark: SparkSession, store: str, report: str, batch_id: int = 1 << 30) -> None:
-    """Settle every remaining labelled start once the input is known to be complete."""
-    events = spark.read.parquet(store).drop(BATCH_COL)
-    AnomalySink(store, report, dt.timedelta(0))._emit(spark, label_settled(events, None), batch_id)
+def current_report(spark: SparkSession, changes: str) -> DataFrame:
+    """The starts reported now: the latest change of each, unless that withdrew it."""
+    columns = ["name_pr", "status", "created_at", "error"]
+    latest = F.max_by(F.struct(*columns), "version").alias("latest")
+    found = spark.read.schema(STORED_CHANGES).parquet(changes).groupBy("id").agg(latest).select("id", "latest.*")
+    return found.where("error IS NOT NULL").withColumn("created_at", F.col("created_at").cast("timestamp"))
 
 
-def report_rows(spark: SparkSession, report: str) -> DataFrame:
-    return spark.read.schema(REPORT_SCHEMA).parquet(report).drop(BATCH_COL)
+def write_report(spark: SparkSession, changes: str, target: str) -> None:
+    """Replace the anomaly table that others read with the current report."""
+    sinks.refresh(current_report(spark, changes), target)
