@@ -33,6 +33,12 @@ def refresh(df: DataFrame, target: str) -> None:
     df.write.mode("overwrite").parquet(target)
 
 
+def put_part(df: DataFrame, target: str, part: str, number: int) -> None:
+    """Write ``df`` as the partition ``part = number`` of a table, in place of what was there before."""
+    df.withColumn(part, F.lit(number).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(part).parquet(target)
+
+
 def log_event(spark: SparkSession, target: str, name: str, phase: str, at: dt.datetime | None = None,
               status: str = "done") -> None:
     """Append ``<name>_start`` or ``<name>_end`` with a run-unique id, a status and a time."""

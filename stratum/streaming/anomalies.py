@@ -126,8 +126,7 @@ class ChangeSink:
         self.changes = changes
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COL, F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COL).parquet(self.changes))
+        sinks.put_part(batch, self.changes, BATCH_COL, batch_id)
 
 
 def start(spark: SparkSession, source_dir: str, changes: str, checkpoint: str, available_now: bool = False,
