@@ -39,13 +39,14 @@ def rebuild(events: DataFrame) -> DataFrame:
     """Final messages: conv_id, turn, number, role and text.
 
     ``events`` has conv_id, turn, seq, kind, role and text.  A turn that is opened
-    twice holds two messages, numbered from 1; events before any opening make
-    message 0, without a role.  Events of one sequence number apply in the order
+    twice holds two messages, numbered in order; events before any opening of
+    their turn make a message of their own, without a role.  Events of one sequence number apply in the order
     of kind (``message`` last), role and text.  Null texts and roles are empty.
     """
     opens = F.col("kind") == "message"
-    in_order = W.partitionBy("conv_id", "turn").orderBy("seq", opens, "kind", "role", "text")
-    placed = events.repartition("conv_id").withColumns({
+    # One window per conversation, so that all steps share the shuffle by conversation.
+    in_order = W.partitionBy("conv_id").orderBy("turn", "seq", opens, "kind", "role", "text")
+    placed = events.withColumns({
         "number": F.count_if(opens).over(in_order.rowsBetween(W.unboundedPreceding, 0)),
         "step": F.row_number().over(in_order),
     })
@@ -111,11 +112,6 @@ def digests(rendered: DataFrame) -> DataFrame:
     )
 
 
-def turn_events(turns: DataFrame) -> DataFrame:
-    """A log for finished turns (conv_id, turn, role, text): each row opens a message of its own."""
-    return turns.select("conv_id", "turn", F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text")
-
-
 def format_log(events: DataFrame) -> DataFrame:
     """conv_id, ``formatted`` text and ``loss_spans`` of each conversation of a log."""
     return render(rebuild(events))

@@ -10,8 +10,11 @@ of which there are at most ``3 ** number of rules`` however many documents vote.
 
 from __future__ import annotations
 
+import itertools
 import math
 import uuid
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +30,13 @@ SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Documents assumed to have given each vote that was never seen.
-UNSEEN = 0.05
-#: Share of good documents that a rule fails, at most.
-MAX_FALSE_ALARMS = 0.001
+#: Share of all texts expected to be bad in any one way, and the weight of this
+#: expectation against that of all documents.
+EXPECTED_BAD, BAD_WEIGHT = 0.04, 50.0
+#: Share of good texts that a rule is expected to fail; weighs as much as all documents.
+EXPECTED_FALSE_ALARMS = 0.001
+#: Share of texts bad in one way that another rule is expected to fail too, and its weight.
+EXPECTED_ALSO, ALSO_WEIGHT = 0.1, 0.01
 #: Documents at or above this posterior probability are kept.
 MIN_POSTERIOR = 0.5
 
@@ -115,47 +121,85 @@ def rules() -> dict[str, Column]:
     }
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]], turns: int = 50) -> tuple[float, list[dict[int, float]]]:
-    """Log odds of good before any vote, and those that each rule's votes add.
+@dataclass(frozen=True)
+class Accuracies:
+    """What the agreement of the votes tells about rules and texts.
+
+    ``bad`` is the share of all texts that are bad in the way each rule looks for,
+    ``false_alarms`` the share of good texts that each rule votes bad, and
+    ``also_failed[way][rule]`` that share of the texts which are bad in another way.
+    """
+
+    bad: list[float]
+    false_alarms: list[float]
+    also_failed: list[list[float]]
+
+
+def estimate(patterns: list[tuple[tuple[int, ...], int]], turns: int = 100) -> Accuracies:
+    """Estimate the rules' accuracies by expectation-maximisation.
 
     ``patterns`` are vote patterns with the number of documents that have them.
-    Bad texts are bad in different ways and pass most rules, so the estimation
-    starts from the view that a single vote for bad makes a text bad; from there
-    each round weighs the rules by how their votes agree and judges the patterns
-    again.  Half of all documents or more are taken to be good, and a rule is
-    taken to fail at most ``MAX_FALSE_ALARMS`` of them: without that bound one
-    frequent kind of bad text would pass for the only one.  Abstaining says nothing.
+    Bad texts are bad in different ways: the rule that looks for a text's way never
+    votes good on it, and others may fail it too.  A good text that fails a rule is a false alarm.
+    Each turn judges the patterns by the accuracies so far, and these by the
+    judged patterns.
+
+    Where a rule fails texts that all others find good, votes alone cannot tell
+    bad texts from false alarms.  There the expectation decides that few texts are
+    bad in any one way: it weighs ``BAD_WEIGHT`` times as much as all documents, so
+    a rule that fails a much larger share than ``EXPECTED_BAD`` is taken to be wrong.
+    """
+    total, n = sum(count for _, count in patterns), range(len(patterns[0][0]) if patterns else 0)
+    found = Accuracies([EXPECTED_BAD for _ in n], [EXPECTED_FALSE_ALARMS for _ in n], [[EXPECTED_ALSO for _ in n] for _ in n])
+    for _ in range(turns if total else 0):
+        ways = [[count / total * way for way in bad_in_ways(pattern, found)] for pattern, count in patterns]
+        good = [count / total - sum(of_pattern) for (_, count), of_pattern in zip(patterns, ways, strict=True)]
+
+        def failed(rule: int, texts: list[float], expected: float, weight: float) -> float:
+            """Share of ``texts`` (a weight per pattern) that a rule votes bad, of those on which it votes."""
+            voted = sum(share for (pattern, _), share in zip(patterns, texts, strict=True) if pattern[rule])
+            bad = sum(share for (pattern, _), share in zip(patterns, texts, strict=True) if pattern[rule] < 0)
+            return (bad + weight * expected) / (voted + weight)
+
+        of_ways = [list(of_way) for of_way in zip(*ways, strict=True)]
+        found = Accuracies(
+            [(sum(of_way) + BAD_WEIGHT * EXPECTED_BAD) / (1 + BAD_WEIGHT) for of_way in of_ways],
+            [failed(rule, good, EXPECTED_FALSE_ALARMS, 1) for rule in n],
+            [[failed(rule, of_way, EXPECTED_ALSO, ALSO_WEIGHT) for rule in n] for of_way in of_ways],
+        )
+    return found
+
+
+def bad_in_ways(votes: tuple[int, ...], found: Accuracies) -> list[float]:
+    """Posterior probability that a text with these votes is bad in each way."""
+
+    def likelihood(failed: Sequence[float], but: int | None = None) -> float:
+        chances = (1 - bad if vote > 0 else bad if vote < 0 else 1.0 for vote, bad in zip(votes, failed, strict=True))
+        return math.prod(chance for rule, chance in enumerate(chances) if rule != but)
+
+    as_good = (1 - sum(found.bad)) * likelihood(found.false_alarms)
+    ways = [
+        share * likelihood(also, way) if votes[way] <= 0 else 0.0 for way, (share, also) in enumerate(zip(found.bad, found.also_failed, strict=True))
+    ]
+    return [way / (as_good + sum(ways)) for way in ways]
+
+
+def judged(measured: DataFrame) -> DataFrame:
+    """``measured`` with ``posterior``, the probability of being good by the votes of all its texts.
+
+    A vote pattern is a number with a digit per rule, which finds the pattern's
+    posterior in an array of ``3 ** number of rules``.
     """
-    rules_range = range(len(patterns[0][0]) if patterns else 0)
-    good = [0.01 if -1 in pattern else 0.99 for pattern, _ in patterns]
-    prior, weights = 0.0, [dict.fromkeys((1, 0, -1), 0.0) for _ in rules_range]
-    for _ in range(turns):
-        seen = [2 * UNSEEN * 3, 2 * UNSEEN * 3]
-        votes = [{vote: [UNSEEN, UNSEEN] for vote in (1, 0, -1)} for _ in rules_range]
-        for (pattern, count), share in zip(patterns, good, strict=True):
-            for kind, part in enumerate((share * count, (1 - share) * count)):
-                seen[kind] += part
-                for rule, vote in enumerate(pattern):
-                    votes[rule][vote][kind] += part
-        prior = max(0.0, math.log(seen[0] / seen[1]))
-        weights = [
-            {vote: vote and math.log(min(n[0] / seen[0], MAX_FALSE_ALARMS if vote < 0 else 1)) - math.log(n[1] / seen[1]) for vote, n in rule.items()}
-            for rule in votes
-        ]
-        odds = (prior + sum(weights[rule][vote] for rule, vote in enumerate(pattern)) for pattern, _ in patterns)
-        good = [1 / (1 + math.exp(-max(-500.0, min(500.0, x)))) for x in odds]
-    return prior, weights
-
-
-def estimated(measured: DataFrame) -> Column:
-    """Fit the votes on ``measured`` and give the posterior probability of being good as an expression."""
     votes = rules()
     patterns = measured.select(*(vote.alias(name) for name, vote in votes.items())).groupBy(*votes).count().collect()
-    prior, weights = estimate([(tuple(row[name] for name in votes), row["count"]) for row in patterns])
-    odds = F.lit(prior)
-    for vote, weight in zip(votes.values(), weights, strict=False):
-        odds = odds + F.when(vote == 1, weight[1]).when(vote == -1, weight[-1]).otherwise(weight[0])
-    return 1 / (1 + F.exp(-odds))
+    found = estimate([(tuple(row[name] for name in votes), row["count"]) for row in patterns])
+    if not patterns:
+        return measured.withColumn("posterior", F.lit(1.0))
+    posteriors = [1 - sum(bad_in_ways(pattern, found)) for pattern in itertools.product((-1, 0, 1), repeat=len(votes))]
+    number = F.lit(0)
+    for vote in votes.values():
+        number = 3 * number + vote + 1
+    return measured.withColumn("posterior", F.get(F.lit(posteriors), number))
 
 
 def base_failed() -> Column:
@@ -172,7 +216,7 @@ def drop_low_quality(docs: DataFrame) -> DataFrame:
     path = f"{ensure_checkpoint_dir(docs.sparkSession)}/measured-{uuid.uuid4().hex}"
     measure(docs).write.parquet(path)
     measured = docs.sparkSession.read.parquet(path)
-    return measured.where(~base_failed() & (estimated(measured) >= MIN_POSTERIOR)).select("row.*")
+    return judged(measured).where(~base_failed() & (F.col("posterior") >= MIN_POSTERIOR)).select("row.*")
 
 
 def document_quality_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -180,7 +224,7 @@ def document_quality_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     measured = measure(read_table(spark, table_dir, "documents").select("doc_id", "text"))
     measured = measured.select("row.doc_id", *(name for name in measured.columns if name != "row")).checkpoint()
-    return measured.withColumns({"base_failed": base_failed(), "posterior": estimated(measured)}).select(
+    return judged(measured).withColumn("base_failed", base_failed()).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.col("posterior") >= MIN_POSTERIOR)).alias("kept"), "posterior",
     )

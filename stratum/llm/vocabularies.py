@@ -12,18 +12,24 @@ the library whole.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 
-#: Words remembered per worker and generation; two generations are held.
-REMEMBERED_WORDS = 100_000
+#: Words remembered per worker and generation; two generations are held.  Longer words
+#: than ``REMEMBERED_LENGTH`` are never remembered, which bounds the memory.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_LENGTH = 64
+
+#: How word-level ``.json`` files split a normalised text, as these state it.
+WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 #: Texts of these characters only: ASCII, Latin-1 letters and common typography.
 PLAIN_TEXT = re.compile("[\\t\\n -~À-ÖØ-öø-ÿ–—‘’“”…]*")
-#: How a lower-cased plain text falls into words, digits and punctuation.
+#: How what stands between blanks in a lower-cased plain text falls into words, digits and punctuation.
 PLAIN_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
 
 
@@ -61,32 +67,48 @@ class RecentWords(dict):
             self.older = dict(self)
             self.clear()
         found = self.older.get(word)
-        self[word] = found = self.look_up(word) if found is None else found
+        found = self.look_up(word) if found is None else found
+        if len(word) <= REMEMBERED_LENGTH:
+            self[word] = found
         return found
 
 
 class WordPieces:
-    """Ids by a ``tokenizers`` file, packed as little-endian unsigned 32-bit numbers."""
+    """Ids by a ``tokenizers`` file, packed as little-endian unsigned 32-bit numbers.
+
+    Texts are cut into words here only for files that lower-case a text, split it
+    by ``WORD_SPLIT`` and have no special token but ``<|...|>``; with any other
+    file the library gets them whole.
+    """
 
     def __init__(self, content: bytes):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(content)
         self.model = self.library.model
+        rules = json.loads(content)
+        normalizers = (rules["normalizer"] or {}).get("normalizers", [])
+        splits = (rules["pre_tokenizer"] or {}).get("pretokenizers", [])
+        self.by_word = (
+            [rule["type"] for rule in normalizers] == ["NFC", "Replace", "Lowercase"] and [rule["type"] for rule in splits] == ["Split", "ByteLevel"]
+            and splits[0]["pattern"] == {"Regex": WORD_SPLIT} and all(token["content"].startswith("<|") for token in rules["added_tokens"])
+        )
+        if self.by_word:  # the model sees the bytes of a character as characters of their own
+            letters = re.findall(PLAIN_TEXT.pattern[:-1], "".join(map(chr, range(0xDF, 0x2027))))
+            self.bytes_of = {ord(letter): self.library.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in letters}
         self.words = RecentWords(self._of_word)
 
     def _of_word(self, word: str) -> bytes:
-        if word.isascii():  # bytes and characters agree, and only the merges are left to do
-            return array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
-        return self._of_text(word)
+        parts = PLAIN_WORDS.findall(word)
+        return array("I", [token.id for part in parts for token in self.model.tokenize(part.translate(self.bytes_of))]).tobytes()
 
     def _of_text(self, text: str) -> bytes:
         return array("I", self.library.encode(text, add_special_tokens=False).ids).tobytes()
 
     def ids(self, text: str) -> bytes:
-        if "<|" in text or not PLAIN_TEXT.fullmatch(text):
+        if not self.by_word or "<|" in text or not PLAIN_TEXT.fullmatch(text):
             return self._of_text(text)
-        return b"".join(map(self.words.__getitem__, PLAIN_WORDS.findall(text.lower())))
+        return b"".join(map(self.words.__getitem__, text.lower().split()))
 
     def count(self, text: str) -> int:
         return len(self.ids(text)) // 4

@@ -101,6 +101,24 @@ def test_quality_verdicts_agree_with_labels(spark, small_dir):
     assert labels.where("(quality = 1) = kept").count() >= 0.98 * labels.count()
 
 
+def test_a_rule_that_fails_a_third_of_all_texts_is_wrong():
+    good, bad, one = (1,) * 7, (1, -1, -1, -1, 1, 1, 1), (1, 1, 1, 1, 1, -1, 1)
+    for docs in (100, 10**9):
+        for share, kept in ((1 / 3, True), (0.02, False)):
+            found = quality.estimate([(good, round(docs * (0.9 - share))), (bad, docs // 10), (one, round(docs * share))])
+            posterior = [1 - sum(quality.bad_in_ways(pattern, found)) for pattern in (good, bad, one)]
+            assert posterior[0] > 0.99 and posterior[1] < 0.01 and (posterior[2] >= quality.MIN_POSTERIOR) == kept
+
+
+def test_a_source_that_fails_one_rule_stays(spark):
+    rng = random.Random(6)
+    text = lambda: " ".join(f"{rng.choice('abcdefgh') * rng.randrange(2, 7)}{rng.randrange(999)}" for _ in range(120))
+    texts = [text() for _ in range(200)] + [text().replace(" ", " | || ") for _ in range(100)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert quality.measure(frame).where("n_symbols > 0.05 * word_chars").count() == 100
+    assert quality.drop_low_quality(frame).count() == 300
+
+
 def test_quality_filter_keeps_columns(spark):
     good = " ".join(f"Word{i} and some other text{i}." for i in range(40))
     frame = spark.createDataFrame([(1, good, 5), (None, good + " more", 5), (3, "short", 5), (4, None, 5)], "doc_id long, text string, n_words int")

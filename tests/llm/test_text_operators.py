@@ -21,7 +21,7 @@ def rows(spark, texts=TEXTS, schema="doc_id long, text string, ids string"):
     return spark.createDataFrame([(i, t, "x") for i, t in zip(ids, texts, strict=True)], schema)
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
 def test_words_give_the_ids_of_the_library(name):
     tokens = encoder(load_vocabulary(name))
     for text in filter(None, [*TEXTS, "Plain words, plain words; and (more) of them."]):
