@@ -116,19 +116,19 @@ def drop_near_duplicates(
 
     Rows are told apart by id and content, since ids may be null (these come
     last) or repeated; of rows equal in both, one stays.  ``about`` has one row
-    for a ``doc_id``, or none; its other columns are added to the rows kept.  They
-    are joined to the ids before these meet the texts, which so move only once.
+    for a ``doc_id``, or none; its other columns are added to the rows kept, in place
+    of columns of the same name.  They are joined to the ids before these meet the
+    texts, which so move only once.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    last = (1 << 63) - 1
-    keys = ("id", "content")
+    added = [name for name in about.columns if name != "doc_id"] if about else []
+    docs, last, keys = docs.drop(*added), (1 << 63) - 1, ("id", "content")
     rows = docs.select(
         F.struct("*").alias("row"), "text",
         F.coalesce(F.col("doc_id").cast("long"), F.lit(last)).alias("id"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("content"),
     )
     prints = grouped(fingerprints(rows, keys, shingle_words).checkpoint(), max_bits)
     kept = prints.groupBy("component").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
-    added = [name for name in about.columns if name != "doc_id"] if about else []
     if about:
         kept = kept.join(about.withColumnRenamed("doc_id", "id"), "id", "left")
     return rows.drop("text").join(kept, list(keys)).dropDuplicates(list(keys)).select("row.*", *added)
