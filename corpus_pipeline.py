@@ -11,34 +11,37 @@ Each stage takes the documents that the stage before kept, written as Parquet:
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.llm import mixing, packing, quality, simhash, toxicity
 from stratum.llm.vocabularies import load_vocabulary
-from stratum.session import ensure_checkpoint_dir
+from stratum.session import fresh_path
 from stratum.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Null and empty texts are not toxic; repeated rows stay or go together."""
     return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Null and empty texts have too few words and go."""
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeated rows count once.  The weight takes the name ``quality`` from a column that has it."""
     weights = mixing.quality_weights(read_table(spark, sf_dir, "labels"))
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_bits=2, about=weights)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A null source is a source of its own; documents taken more than once are repeated."""
     return mixing.draw(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One row per piece of a sequence; without documents there is none."""
     return packing.pack(docs, load_vocabulary("word_bpe_49k.json"))
 
 
@@ -53,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is stored beside the checkpoints and read again."""
-    folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = fresh_path(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
