@@ -9,22 +9,23 @@ row per scored row, so the quality reports are plain aggregations.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import normalized_text, present
+from ..session import stored
 from . import blocks, order_stats
 from .clean import with_stats
+from .likelihoods import LOG_SQRT_2PI, KernelDensity, naive_bayes_by_feature
 from .neighbors import nearest_pruned, vote
 
-LOG_SQRT_2PI = 0.5 * math.log(2 * math.pi)
-
 
 def labelled_rows(df: DataFrame, id_col: str, feature_cols: Sequence[str], label_col: str,
                   positive: str = "yes", negative: str = "no", test_every: int = 5) -> DataFrame:
@@ -97,67 +98,10 @@ def naive_bayes_predict(model: DataFrame, rows: DataFrame, id_col: str, features
 
 # --- kernel density naive Bayes
 
-_KDE_SCHEMA = "qid long, rlabel int, sums array<double>"
-
-
-def _kde_kernel(h: float):
-    def kernel(row: pd.Series) -> pd.DataFrame:
-        q = blocks.matrix(row["q_features"])
-        r = blocks.matrix(row["r_features"])
-        if len(q) == 0 or len(r) == 0:
-            return None
-        rl = np.asarray(row["r_label"], dtype=np.int32)
-        out = []
-        for lab in np.unique(rl):
-            rr = r[rl == lab]
-            sums = np.stack([np.exp(-0.5 * ((q[:, j][:, None] - rr[:, j][None, :]) / h) ** 2).sum(axis=1)
-                             for j in range(q.shape[1])], axis=1)
-            out.append(pd.DataFrame({"qid": np.asarray(row["q_id"], dtype=np.int64), "rlabel": int(lab),
-                                     "sums": list(sums)}))
-        return pd.concat(out)
-    return kernel
-
-
-def kde_naive_bayes(train: DataFrame, test: DataFrame, id_col: str, bandwidth: float = 1.0,
-                    features: str = "features", labels: Sequence[int] = (0, 1)) -> DataFrame:
-    """Naive Bayes with Gaussian kernel density likelihoods on train-z-scored features.
-
-    Kernel sums over the training values of each class come from blocked
-    pairs; only one summary row per (test row, class, block) is shuffled.
-    """
-    dims = len(train.select(features).first()[0])
-    moments = train.select(*[F.col(features)[j].alias(f"x{j}") for j in range(dims)]).agg(
-        *[F.avg(f"x{j}").alias(f"_m{j}") for j in range(dims)], *[F.stddev_pop(f"x{j}").alias(f"_s{j}") for j in range(dims)])
-
-    def scaled(df: DataFrame) -> DataFrame:
-        z = F.array(*[F.try_divide(F.col(features)[j] - F.col(f"_m{j}"), F.col(f"_s{j}")) for j in range(dims)])
-        return with_stats(df, moments).select(id_col, "label", z.alias("features"))
-
-    tr, te = scaled(train), scaled(test)
-    qb = blocks.pack(te.select(F.col(id_col).alias("id"), "features"), "id", ["features"])
-    qb = qb.select(*[F.col(c).alias("q_" + c) for c in qb.columns])
-    rb = blocks.pack(tr.select(F.col(id_col).alias("id"), "features", "label"), "id", ["features", "label"])
-    rb = rb.select(*[F.col(c).alias("r_" + c) for c in rb.columns])
-    parts = blocks.run(blocks.pair_blocks(qb, rb), _kde_kernel(bandwidth), _KDE_SCHEMA)
-    sums = parts.select("qid", "rlabel", *[F.col("sums")[j].alias(f"k{j}") for j in range(dims)]) \
-        .groupBy("qid", "rlabel").agg(*[F.sum(f"k{j}").alias(f"k{j}") for j in range(dims)])
-    counts = train.groupBy(F.col("label").alias("rlabel")).agg(F.count(F.lit(1)).alias("_nc"))
-    total = train.agg(F.count(F.lit(1)).alias("_n"))
-    per = with_stats(sums.join(counts, "rlabel"), total)
-    norm = F.col("_nc") * bandwidth * math.sqrt(2 * math.pi)
-    logd = [F.when(F.col(f"k{j}") > 0, F.log(F.col(f"k{j}") / norm)) for j in range(dims)]
-    score = F.log(F.col("_nc") / F.col("_n")) + sum(logd[1:], logd[0])
-    per = per.select("qid", "rlabel", score.alias("_score"))
-    wide = per.groupBy("qid").agg(*[F.max(F.when(F.col("rlabel") == c, F.col("_score"))).alias(f"_s{c}") for c in labels])
-    s0, s1 = F.col(f"_s{labels[0]}"), F.col(f"_s{labels[1]}")
-    top = F.greatest(s0, s1)
-    lse = top + F.log(F.exp(s0 - top) + F.exp(s1 - top))
-    prob1 = F.when(s0.isNull() & s1.isNull(), F.lit(None).cast("double")) \
-        .when(s1.isNull(), F.lit(0.0)).when(s0.isNull(), F.lit(1.0)).otherwise(F.exp(s1 - lse))
-    scored = wide.select(F.col("qid").alias(id_col), prob1.alias("prob_1"))
-    out = test.select(id_col, "label").join(scored, id_col, "left")
-    return out.select(id_col, "label", "prob_1",
-                      F.when(F.col("prob_1") > 0.5, 1).otherwise(0).cast("int").alias("prediction"))
+def kde_naive_bayes(train: DataFrame, test: DataFrame, id_col: str, bandwidth: float = 1.0) -> DataFrame:
+    """Naive Bayes with Gaussian kernel density likelihoods on train-z-scored features."""
+    width = len(train.select("features").first()[0])
+    return naive_bayes_by_feature(train, test, id_col, [KernelDensity(bandwidth)] * width)
 
 
 # --- MLlib linear models
@@ -198,49 +142,94 @@ def linear_svm(train: DataFrame, test: DataFrame, id_col: str, c: float = 1.0, f
                          F.when(margin > 0, 1).otherwise(0).cast("int").alias("prediction"))
 
 
-def kernel_svm(train: DataFrame, test: DataFrame, id_col: str, kernel: str = "rbf", landmarks: int = 200,
-               seed: int = 42, c: float = 1.0) -> DataFrame:
-    """Kernel SVM approximated with Nystroem features, then a linear SVM.
+def kernel_features(train: DataFrame, kernels: Sequence[str], landmarks: int = 200, seed: int = 42) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds an array column, named like the kernel, for each of ``kernels``.
 
-    Features are z-scored; ``gamma = 1 / (d * Var X)`` (which is ``1/d``
-    after scaling).  A seeded sample of ``landmarks`` train rows (a bounded
-    table, broadcast) gives K(x, L) K(L, L)^(-1/2); non-positive eigenvalues
-    are dropped.  Kernels: rbf, poly (cubic) and sigmoid.
+    A linear model on such a column approximates the kernel (Nystroem features).
+    Features are z-scored; ``gamma = 1 / (d * Var X)`` (which is ``1/d`` after
+    scaling).  A seeded sample of ``landmarks`` train rows gives
+    K(x, L) K(L, L)^(-1/2); non-positive eigenvalues are dropped.  Kernels: linear
+    (the scaled features themselves), rbf, poly (cubic) and sigmoid.
     """
     dims = len(train.select("features").first()[0])
-    moments = train.select(*[F.col("features")[j].alias(f"x{j}") for j in range(dims)]).agg(
-        *[F.avg(f"x{j}").alias(f"m{j}") for j in range(dims)], *[F.stddev_pop(f"x{j}").alias(f"s{j}") for j in range(dims)]
-    ).first()
-    mean = np.array([moments[f"m{j}"] for j in range(dims)])
-    std = np.array([moments[f"s{j}"] or 1.0 for j in range(dims)])
-    lm = np.array([r[0] for r in train.orderBy(F.rand(seed)).limit(landmarks).select("features").collect()], dtype=float)
-    lm = (lm - mean) / std
+    moments = train.agg(*(f(F.col("features")[j]) for j in range(dims) for f in (F.avg, F.stddev_pop))).first()
+    mean, std = np.array(moments[::2]), np.array([s or 1.0 for s in moments[1::2]])
+    chosen = train.orderBy(F.xxhash64("features", F.lit(seed)), "features").limit(landmarks).select("features").collect()
+    lm = (np.array([r[0] for r in chosen], dtype=float) - mean) / std
     gamma = 1.0 / dims
+    kernel_of = {"rbf": lambda a, b: np.exp(-gamma * blocks.sq_distances(a, b)), "poly": lambda a, b: (gamma * a @ b.T) ** 3,
+                 "sigmoid": lambda a, b: np.tanh(gamma * a @ b.T)}
+
+    def column(kernel: str):
+        if kernel == "linear":
+            similar, proj = lambda m: m, np.eye(dims)
+        else:
+            vals, vecs = np.linalg.eigh(kernel_of[kernel](lm, lm))
+            keep = vals > 1e-10 * max(vals.max(), 1e-300)
+            similar, proj = lambda m: kernel_of[kernel](m, lm), vecs[:, keep] / np.sqrt(vals[keep])
+
+        @F.pandas_udf("array<double>")
+        def mapped(x: pd.Series) -> pd.Series:
+            return pd.Series(list(similar((blocks.matrix(x) - mean) / std) @ proj))
+        return mapped("features")
+
+    columns = {kernel: column(kernel) for kernel in kernels}
+    return lambda df: df.withColumns(columns)
 
-    def kmat(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        if kernel == "rbf":
-            return np.exp(-gamma * blocks.sq_distances(a, b))
-        if kernel == "poly":
-            return (gamma * a @ b.T + 0.0) ** 3
-        if kernel == "sigmoid":
-            return np.tanh(gamma * a @ b.T + 0.0)
-        raise ValueError(kernel)
-
-    vals, vecs = np.linalg.eigh(kmat(lm, lm))
-    keep = vals > 1e-10 * max(vals.max(), 1e-300)
-    proj = vecs[:, keep] / np.sqrt(vals[keep])
-
-    @F.pandas_udf("array<double>")
-    def nystroem(x: pd.Series) -> pd.Series:
-        m = (blocks.matrix(x) - mean) / std
-        return pd.Series(list(kmat(m, lm) @ proj))
-
-    def mapped(df: DataFrame) -> DataFrame:
-        return df.withColumn("_nys", nystroem("features"))
-    return linear_svm(mapped(train), mapped(test), id_col, c, features="_nys") \
+
+def kernel_svm(train: DataFrame, test: DataFrame, id_col: str, kernel: str = "rbf", landmarks: int = 200,
+               seed: int = 42, c: float = 1.0) -> DataFrame:
+    """Kernel SVM approximated by a linear SVM on :func:`kernel_features`."""
+    mapped = kernel_features(train, [kernel], landmarks, seed)
+    return linear_svm(mapped(train), mapped(test), id_col, c, features=kernel) \
         .withColumn("kernel", F.lit(kernel)).select(id_col, "label", "kernel", "margin", "prediction")
 
 
+def svm_kernel_search(train: DataFrame, id_col: str, kernels: Sequence[str], folds: int = 6, c: float = 1.0,
+                      landmarks: int = 32, seed: int = 42, rounds: int = 10) -> DataFrame:
+    """Cross-validated accuracy of the SVM with each kernel; ``best`` marks the highest, the first of equals.
+
+    The folds are :func:`stratified_folds`.  The models of all kernels and folds are fitted at once, with
+    squared hinge loss by Newton's method: each round is one pass over the rows, in which a row adds to the
+    sums of every model that it trains and violates the margin of.
+    """
+    rows = stored(kernel_features(train, kernels, landmarks, seed)(stratified_folds(train, id_col, folds)).select("fold", "label", *kernels))
+    weights: dict[str, np.ndarray] = {}
+
+    def margins(pdf: pd.DataFrame, kernel: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        x = np.column_stack([blocks.matrix(pdf[kernel]), np.ones(len(pdf))])
+        y = np.where(pdf["label"] == 1, 1.0, -1.0)
+        return x, y, y[:, None] * (x @ weights[kernel].T) if kernel in weights else np.zeros((len(x), folds))
+
+    def model_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for kernel in kernels:
+                x, y, margin = margins(pdf, kernel)
+                near = [x[(margin[:, fold] < 1) & (pdf["fold"] != fold)] for fold in range(folds)]
+                signed = [(x * y[:, None])[(margin[:, fold] < 1) & (pdf["fold"] != fold)].sum(0) for fold in range(folds)]
+                sums = np.stack([np.vstack([part.T @ part, total]) for part, total in zip(near, signed, strict=True)])
+                yield pd.DataFrame({"kernel": [kernel], "sums": [sums.ravel()]})
+
+    def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for kernel in kernels:
+                held_out = margins(pdf, kernel)[2][np.arange(len(pdf)), pdf["fold"]]
+                yield pd.DataFrame({"kernel": kernel, "fold": pdf["fold"], "hit": (held_out > 0).astype(float)})
+
+    for _ in range(rounds):
+        sums = rows.mapInPandas(model_sums, "kernel string, sums array<double>").groupBy("kernel").agg(
+            Summarizer.sum(array_to_vector("sums")).alias("sums"))
+        for kernel, total in sums.collect():
+            width = math.isqrt(len(total) // folds)
+            of_folds = total.toArray().reshape(folds, width + 1, width)
+            weights[kernel] = np.stack([np.linalg.solve(of[:-1] + np.eye(width) / (2 * c), of[-1]) for of in of_folds])
+    by_fold = rows.mapInPandas(hits, "kernel string, fold int, hit double").groupBy("kernel", "fold").agg(F.avg("hit").alias("accuracy"))
+    found = by_fold.groupBy("kernel").agg(F.avg("accuracy").alias("mean_accuracy"))
+    place = F.array_position(F.lit(list(kernels)), F.col("kernel"))
+    best = F.row_number().over(Window.orderBy(F.desc("mean_accuracy"), place)) == 1  # one row per kernel
+    return found.select("kernel", "mean_accuracy", best.alias("best"))
+
+
 # --- quality reports
 
 def confusion_matrix(scored: DataFrame, labels: Sequence[int] = (0, 1)) -> DataFrame:

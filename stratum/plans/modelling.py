@@ -8,10 +8,16 @@ split; the reports summarise those scores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import likelihoods as likelihood_models
 from ..operators import models, neighbors
+from ..operators.likelihoods import KernelDensity, Likelihood, Normal
+from ..session import stored
+from ..sources import sinks
 from ..sources.tables import read_table
 
 FEATURES = ["age", "bmi", "children", "charges"]
@@ -143,6 +149,16 @@ def kde_naive_bayes(spark: SparkSession, table_dir: str) -> DataFrame:
     return models.kde_naive_bayes(rows.where("split = 'train'"), rows.where("split = 'test'"), "policy_id", 1.0)
 
 
+#: Likelihoods of age, bmi, children and charges.
+LIKELIHOODS = (KernelDensity(), Normal(), KernelDensity(), KernelDensity())
+
+
+def naive_bayes_by_feature(spark: SparkSession, table_dir: str, likelihoods: Sequence[Likelihood] = LIKELIHOODS) -> DataFrame:
+    """Smoker status with a normal likelihood for bmi and kernel densities for the other features."""
+    rows = model_rows(spark, table_dir)
+    return likelihood_models.naive_bayes_by_feature(rows.where("split = 'train'"), rows.where("split = 'test'"), "policy_id", likelihoods)
+
+
 KDE_NAIVE_BAYES_SQL = f"""
 WITH {_ROWS_CTE},
 tr AS (SELECT * FROM m WHERE split = 'train'),
@@ -182,6 +198,26 @@ def kernel_svm_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
     return models.kernel_svm(rows.where("split = 'train'"), rows.where("split = 'test'"), "policy_id", "rbf", 200, SEED)
 
 
+KERNELS = ("linear", "rbf", "poly", "sigmoid")
+
+
+def svm_kernel_search(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which kernel classifies smokers best in cross-validation."""
+    return models.svm_kernel_search(_split(spark, table_dir, "train"), "policy_id", KERNELS)
+
+
+def run_svm_kernel_search(spark: SparkSession, table_dir: str, out_dir: str) -> DataFrame:
+    """Refit the best kernel on all train rows; write the scores of the test rows, their confusion matrix and report."""
+    found = stored(svm_kernel_search(spark, table_dir))
+    best = found.where("best").first()["kernel"]
+    rows = model_rows(spark, table_dir)
+    sinks.refresh(models.kernel_svm(rows.where("split = 'train'"), rows.where("split = 'test'"), "policy_id", best), sinks.path(out_dir, "predictions"))
+    scored = spark.read.parquet(sinks.path(out_dir, "predictions"))
+    sinks.refresh(models.confusion_matrix(scored), sinks.path(out_dir, "confusion_matrix"))
+    sinks.refresh(models.classification_report(scored), sinks.path(out_dir, "classification_report"))
+    return found
+
+
 def classifier_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
     """Held-out accuracy of the four classifiers on the same test rows."""
     parts = [models.accuracy(logistic_classifier(spark, table_dir), "logistic"),

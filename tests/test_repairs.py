@@ -59,6 +59,8 @@ def test_constant_and_single_row_groups(spark):
     assert found["b"] is None and 0.7 < found["a"] < 1
     spread = rows.where("g <> 'b'").union(spark.createDataFrame([("d", float(i)) for i in range(9)], rows.schema))
     assert stats.bartlett(spread, "v", "g").first().k == 2
+    level = stats.bartlett(spread.union(spark.createDataFrame([("e", 5.0)] * 4, rows.schema)), "v", "g").first()
+    assert (level.k, level.statistic, level.p_value) == (3, float("inf"), 0.0)
 
 
 def test_chain_is_one_density_cluster(spark):
