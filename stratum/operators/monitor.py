@@ -58,15 +58,17 @@ def rank_desc(df: DataFrame, value: str, tiebreak: Sequence[str], name: str = "r
 
 # --- catalog snapshots
 
-def row_count_delta(stats: DataFrame, previous: str, current: str,
-                    excluded_schemas: Sequence[str] = EXCLUDED_SCHEMAS, helper_prefix: str = HELPER_PREFIX) -> DataFrame:
-    """Live rows of each table on two snapshot dates and the difference (full outer join)."""
+def monitored_counts(stats: DataFrame, day: str, excluded_schemas: Sequence[str] = EXCLUDED_SCHEMAS,
+                     helper_prefix: str = HELPER_PREFIX) -> DataFrame:
+    """Live rows of each table on one snapshot date, without working schemas and helper tables."""
     kept = stats.where(~F.col("schema_name").isin(*excluded_schemas) & ~F.col("table_name").startswith(helper_prefix))
-    prev = kept.where(F.col("snapshot_date") == F.lit(previous).cast("date")) \
-        .select(*TABLE_KEYS, F.col("live_rows").alias("rows_previous")).dropDuplicates(TABLE_KEYS)
-    cur = kept.where(F.col("snapshot_date") == F.lit(current).cast("date")) \
-        .select(*TABLE_KEYS, F.col("live_rows").alias("rows_current")).dropDuplicates(TABLE_KEYS)
-    joined = prev.join(cur, TABLE_KEYS, "full")
+    return snapshot(kept, day).select(*TABLE_KEYS, "live_rows")
+
+
+def count_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Row counts of every table in either of two sets of counts, and the difference."""
+    joined = previous.withColumnRenamed("live_rows", "rows_previous") \
+        .join(current.withColumnRenamed("live_rows", "rows_current"), TABLE_KEYS, "full")
     return joined.select(*TABLE_KEYS, "rows_previous", "rows_current",
                          (F.col("rows_current") - F.col("rows_previous")).alias("delta"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import nan_to_null, normalized_text, present
 from ..operators import clean, order_stats, profile
+from ..sources import sinks
 from ..sources.tables import read_table
 
 TABLE = "policyholders"
@@ -41,6 +42,11 @@ FROM policyholders
 """
 
 
+def write_clean_policyholders(spark: SparkSession, table_dir: str, target: str) -> None:
+    """Replace the table at ``target`` by the cleaned records."""
+    sinks.refresh(clean_policyholders(spark, table_dir), target)
+
+
 def missing_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     return profile.missing_profile(_records(spark, table_dir))
 

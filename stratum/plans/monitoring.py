@@ -21,7 +21,8 @@ STATS_CUTOFF = "2026-09-01"
 
 
 def row_count_delta(spark: SparkSession, table_dir: str) -> DataFrame:
-    return monitor.row_count_delta(read_table(spark, table_dir, "table_stats"), PREVIOUS_DAY, CURRENT_DAY)
+    stats = read_table(spark, table_dir, "table_stats")
+    return monitor.count_changes(monitor.monitored_counts(stats, PREVIOUS_DAY), monitor.monitored_counts(stats, CURRENT_DAY))
 
 
 ROW_COUNT_DELTA_SQL = f"""
@@ -341,14 +342,37 @@ def run_index_audit(spark: SparkSession, table_dir: str, out_dir: str, log: str)
         _framed(spark, log, f"mm_{name}", report, os.path.join(out_dir, name))
 
 
-def run_daily_monitoring(spark: SparkSession, table_dir: str, out_dir: str, log: str) -> None:
-    """The daily run: row deltas (and the next baseline), freshness, anomalies, sizes, campaigns."""
+def changes_since_baseline(spark: SparkSession, table_dir: str, baseline: str, day: str = CURRENT_DAY) -> DataFrame:
+    """Row-count changes up to ``day`` since the counts that the last run before it kept in ``baseline``.
+
+    While no earlier run has kept any, the newest earlier snapshot takes their place.
+    """
+    from ..sources import sinks
+    stats = read_table(spark, table_dir, "table_stats")
+    current = monitor.monitored_counts(stats, day)
+    if sinks.exists(spark, baseline):
+        kept = spark.read.parquet(baseline).where(F.col("day") < int(day.replace("-", "")))
+        last = kept.agg(F.max("day")).first()[0]
+        if last is not None:
+            return monitor.count_changes(kept.where(F.col("day") == last).drop("day"), current)
+    last = stats.where(F.col("snapshot_date") < F.lit(day).cast("date")).agg(F.max("snapshot_date").cast("string")).first()[0]
+    return monitor.count_changes(monitor.monitored_counts(stats, last or day).where(F.lit(last is not None)), current)
+
+
+def run_daily_monitoring(spark: SparkSession, table_dir: str, out_dir: str, log: str, day: str = CURRENT_DAY) -> None:
+    """The daily run: row deltas, freshness, anomalies, sizes, campaigns.
+
+    The day's row counts are kept as the next run's baseline, each day in its own
+    partition, so a repeated run compares with the same earlier day again.
+    """
     import os
-    for name, report in daily_reports(spark, table_dir).items():
+    from ..sources import sinks
+    baseline = os.path.join(out_dir, "row_count_baseline")
+    reports = daily_reports(spark, table_dir) | {"row_count_delta": changes_since_baseline(spark, table_dir, baseline, day)}
+    for name, report in reports.items():
         _framed(spark, log, f"dm_{name}", report, os.path.join(out_dir, name))
-    baseline = read_table(spark, table_dir, "table_stats").where(F.col("snapshot_date") == F.lit(CURRENT_DAY).cast("date")) \
-        .select("snapshot_date", "db_name", "schema_name", "table_name", "live_rows")
-    _framed(spark, log, "dm_row_count_baseline", baseline, os.path.join(out_dir, "row_count_baseline"))
+    counts = monitor.monitored_counts(read_table(spark, table_dir, "table_stats"), day)
+    sinks.put_part(counts, baseline, "day", int(day.replace("-", "")))
 
 
 def _summary(reports: dict[str, DataFrame]) -> DataFrame:
