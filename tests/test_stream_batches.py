@@ -5,6 +5,8 @@ import itertools
 import random
 import re
 
+import pandas as pd
+
 from stratum.streaming import anomalies, offers
 
 
@@ -83,3 +85,28 @@ def test_anomaly_stream_corrects_itself_and_resumes(spark, tmp_path):
     assert spark.read.parquet(table).count() == len(found)
     withdrawn = spark.read.parquet(changes).where("error IS NULL").count()
     assert withdrawn > 0
+
+
+class _Value:
+    def get(self):
+        return getattr(self, "value", None)
+
+    def update(self, value):
+        self.value = value
+
+
+def test_scattered_late_events_rewrite_a_page_once():
+    rng, written = random.Random(3), []
+    events = [event for event in _events(rng, 3000) if event[1].startswith("a_")]
+    late = set(rng.sample(range(len(events)), len(events) // 10))
+    process, reported = anomalies.ProcessEvents(page_events=64), {}
+    process.pages, process.index = _Map(), _Value()
+    store = process.pages.updateValue
+    process.pages.updateValue = lambda key, value: (written.append(key), store(key, value))
+    for part in ([event for i, event in enumerate(events) if i not in late], rng.sample([events[i] for i in late], len(late))):
+        written.clear()
+        frames = [pd.DataFrame(part[i:i + 5], columns=["id", "name_pr", "status", "created_at"]) for i in range(0, len(part), 5)]
+        for found in process.handleInputRows(("a",), iter(frames), None):
+            reported |= dict(zip(found["id"], found["error"], strict=True))
+        assert len(written) <= len(process.pages) + 1  # the first page is also made empty
+    assert {i: error for i, error in reported.items() if isinstance(error, str)} == _expected(events)
