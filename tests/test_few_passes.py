@@ -22,6 +22,26 @@ def test_neighbour_votes_keep_no_row_per_neighbour(spark, two_groups, monkeypatc
     assert kept and max(step.count() for step in kept) <= 900
 
 
+def test_support_vector_classifier_takes_few_passes_to_the_lowest_hinge_loss(spark):
+    rng = np.random.default_rng(4)
+    label = (np.arange(1500) % 5 == 0).astype(int)
+    x = 1e6 + rng.normal(2.0 * label, 1.0)
+    rows = spark.createDataFrame([(i, [float(v), 7.0], int(y)) for i, (v, y) in enumerate(zip(x, label))], "id long, features array<double>, label int")
+    spark.sparkContext.setJobGroup("svm", "support vector classifier")
+    found = models.linear_svm(rows, rows, "id").orderBy("id").toPandas()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("svm")
+    spark.sparkContext.setJobGroup("other", "other tests")
+    assert len(jobs) < 100
+
+    def loss(slope, at):
+        return slope ** 2 / 2 / len(x) + np.maximum(0, 1 - np.where(label == 1, 1, -1) * (slope * z + at)).mean()
+    z = (x - x.mean()) / x.std()
+    lowest = min(loss(slope, at) for slope in np.arange(0, 4, 0.02) for at in np.arange(-4, 1, 0.02))
+    slope, at = np.polyfit(z, found["margin"], 1)
+    assert loss(slope, at) <= 1.01 * lowest
+    assert (found["prediction"] == (found["margin"] > 0)).all()
+
+
 def test_distance_sums_of_copies_and_far_rows():
     rng = np.random.default_rng(2)
     rows = np.concatenate([np.repeat(rng.normal(0, 1, (40, 3)), 20, axis=0), rng.normal(0, 1, (700, 3)), [[500.0, 0, 0]]])
