@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from stratum.operators import cluster, models, neighbors
+from stratum.operators import cluster, models, neighbors, space_tree
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +42,18 @@ def test_support_vector_classifier_takes_few_passes_to_the_lowest_hinge_loss(spa
     assert (found["prediction"] == (found["margin"] > 0)).all()
 
 
+def test_rows_are_compared_with_near_points_only(monkeypatch):
+    compared, distances = [], space_tree.sq_distances
+    monkeypatch.setattr(space_tree, "sq_distances", lambda a, b: compared.append(len(a) * len(b)) or distances(a, b))
+    points = np.random.default_rng(5).normal(0, 1, (8000, 4))
+    places = space_tree.Places(points, np.arange(8000))
+    row, rank, dist, ref = space_tree.search(places, places, 5)
+    assert sum(compared) < 5000 * 8000
+    for i in range(0, 8000, 800):
+        order = np.argsort(((points - points[i]) ** 2).sum(axis=1))[1:6]
+        assert list(ref[row == i]) == list(order)
+
+
 def test_distance_sums_of_copies_and_far_rows():
     rng = np.random.default_rng(2)
     rows = np.concatenate([np.repeat(rng.normal(0, 1, (40, 3)), 20, axis=0), rng.normal(0, 1, (700, 3)), [[500.0, 0, 0]]])
