@@ -45,6 +45,8 @@ def test_support_vector_classifier_takes_few_passes_to_the_lowest_hinge_loss(spa
 def test_rows_are_compared_with_near_points_only(monkeypatch):
     compared, distances = [], space_tree.sq_distances
     monkeypatch.setattr(space_tree, "sq_distances", lambda a, b: compared.append(len(a) * len(b)) or distances(a, b))
+    near_pairs = space_tree.near_pairs
+    monkeypatch.setattr(space_tree, "near_pairs", lambda a, b, limit: compared.append(a.shape[1] * b.shape[1]) or near_pairs(a, b, limit))
     points = np.random.default_rng(5).normal(0, 1, (8000, 4))
     places = space_tree.Places(points, np.arange(8000))
     row, rank, dist, ref = space_tree.search(places, places, 5)
@@ -54,6 +56,32 @@ def test_rows_are_compared_with_near_points_only(monkeypatch):
         assert list(ref[row == i]) == list(order)
 
 
+def test_only_rows_near_another_label_are_searched(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 100)
+    kept, store = {}, neighbors.stored
+    monkeypatch.setattr(neighbors, "stored", lambda df, name="stored": kept.setdefault(name, store(df, name)))
+    rng = np.random.default_rng(6)
+    points = np.column_stack([rng.uniform(0, 1000, 1500), rng.integers(0, 3, 1500)])
+    points[:60] = points[0]
+    label, fold = (points[:, 0] + rng.normal(0, 5, 1500) > 700).astype(int), np.arange(1500) % 3
+    rows = spark.createDataFrame([(i, [float(v) for v in p], int(label[i]), int(fold[i])) for i, p in enumerate(points)],
+                                 "id long, features array<double>, label int, fold int")
+    dist = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    dist[np.arange(1500), np.arange(1500)] = np.inf
+    votes = label[np.argsort(dist, axis=1, kind="stable")[:, :7]].sum(axis=1)
+    found = neighbors.knn_classify(rows, rows, "id", "features", "label", 7).orderBy("id").toPandas()
+    assert (found["votes_1"] == votes).all() and (found["prediction"] == (votes > 3)).all()
+    assert 0 < kept["needed"].count() < 750
+
+    kept.clear()
+    dist[fold[:, None] == fold[None]] = np.inf
+    order = np.argsort(dist, axis=1, kind="stable")
+    right = {k: (2 * label[order[:, :k]].sum(axis=1) > k) == label for k in (2, 7)}
+    hits = {(r.k, r.fold): (r.hits, r.n) for r in neighbors.fold_hits(rows, "id", "features", "label", (2, 7), "fold").collect()}
+    assert hits == {(k, f): (right[k][fold == f].sum(), 500) for k in (2, 7) for f in range(3)}
+    assert 0 < kept["needed"].count() < 750
+
+
 def test_distance_sums_of_copies_and_far_rows():
     rng = np.random.default_rng(2)
     rows = np.concatenate([np.repeat(rng.normal(0, 1, (40, 3)), 20, axis=0), rng.normal(0, 1, (700, 3)), [[500.0, 0, 0]]])
